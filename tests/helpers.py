@@ -70,3 +70,37 @@ def assert_rows_close(actual: list[tuple], wanted: list[tuple], tol: float = 1e-
                 assert x == y, (a, w)
             else:
                 assert abs(float(x) - float(y)) <= tol * max(1.0, abs(float(y))), (a, w)
+
+
+SOURCE_VIEWS = (
+    "application",
+    "bureau",
+    "bureau_balance",
+    "previous_application",
+    "pos_cash_balance",
+    "installments_payments",
+    "column_dictionary",
+)
+
+
+def duckdb_rows(sql: str, data_dir: str, key: str | list[str]) -> tuple[list[str], list[tuple]]:
+    """Run reference SQL in DuckDB over views of the Parquet tables in data_dir."""
+    import duckdb
+
+    keys = [key] if isinstance(key, str) else key
+    con = duckdb.connect()
+    for t in SOURCE_VIEWS:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    rel = con.sql(sql)
+    cols = rel.columns
+    order = ", ".join(f'"{k}" NULLS FIRST' for k in keys)
+    rows = con.sql(f"SELECT * FROM ({sql}) ORDER BY {order}").fetchall()
+    return cols, [tuple(rounded(x) for x in r) for r in rows]
+
+
+def spark_rows(df: DataFrame, key: str | list[str]) -> tuple[list[str], list[tuple]]:
+    keys = [key] if isinstance(key, str) else key
+    from pyspark.sql import functions as F
+
+    rows = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).collect()
+    return df.columns, [tuple(rounded(x) for x in r) for r in rows]
