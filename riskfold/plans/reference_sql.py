@@ -38,3 +38,14 @@ def bureau_client_features_sql(recent_column: str = "BUREAU_DAYS_CREDIT_MOST_REC
     return compose(
         "bureau_client_features", bureau_loan_frame=bureau_loan_frame_sql(), recent_column=recent_column
     )
+
+
+def as_of_sql(name: str, source_table: str) -> str:
+    """A point-in-time variant: the feature SQL of ``name`` over the rewound rows."""
+    features = sql_text(name).replace(f"FROM {source_table}\n", "FROM rewound\n")
+    body = features.split("\n", 1)[1]
+    if body.lstrip().upper().startswith("WITH "):
+        body = ", " + body.lstrip()[5:]
+    else:
+        body = "SELECT * FROM (" + body + ")"
+    return compose(f"{name}_as_of", features=body)
