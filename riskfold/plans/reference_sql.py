@@ -49,3 +49,14 @@ def as_of_sql(name: str, source_table: str) -> str:
     else:
         body = "SELECT * FROM (" + body + ")"
     return compose(f"{name}_as_of", features=body)
+
+
+def feature_matrix_sql() -> str:
+    return compose(
+        "feature_matrix",
+        bureau_features=sql_text("bureau_features"),
+        bureau_client_features=bureau_client_features_sql(),
+        previous_application_features=sql_text("previous_application_features"),
+        pos_cash_features=sql_text("pos_cash_features"),
+        installments_features=sql_text("installments_features"),
+    )
