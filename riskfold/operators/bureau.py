@@ -91,14 +91,8 @@ def status_level(status: str | Column = "STATUS") -> Column:
     return nan_to_null(parse_number(status))
 
 
-def bureau_loan_partials(bureau: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
-    """Per (client, loan) partial aggregates from which every client feature
-    of ``bureau_features`` can be merged.
-
-    Pre-aggregating by loan turns the two distinct-loan counts into plain
-    counts of these rows, so the plan needs no ``Expand`` and the first
-    shuffle is spread over (client, loan), not over clients alone.
-    """
+def bureau_rows(bureau: DataFrame) -> DataFrame:
+    """Typed bureau rows with a client key, NaN amounts read as missing."""
     require_builder_columns(bureau, "bureau_features")
     b = typed(
         bureau,
@@ -113,21 +107,39 @@ def bureau_loan_partials(bureau: DataFrame, recent_days: int = RECENT_DAYS) -> D
             "AMT_CREDIT_MAX_OVERDUE",
         ],
     ).where(F.col("SK_ID_CURR").isNotNull())
+    return b.withColumns(
+        {c: nan_to_null(c) for c in ("AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_MAX_OVERDUE")}
+    )
+
+
+def bureau_loan_aggregates(recent_days: int = RECENT_DAYS) -> list[Column]:
+    """Mergeable per (client, loan) aggregates of bureau rows."""
     active = F.col("CREDIT_ACTIVE") == F.lit(ACTIVE)
     closed = F.col("CREDIT_ACTIVE") == F.lit(CLOSED)
-    overdue = nan_to_null("AMT_CREDIT_MAX_OVERDUE")
-    return b.groupBy("SK_ID_CURR", "SK_ID_BUREAU").agg(
+    overdue = F.col("AMT_CREDIT_MAX_OVERDUE")
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.sum(flag(active)).alias("active_rows"),
         F.sum(flag(closed)).alias("closed_rows"),
         F.max("DAYS_CREDIT").alias("days_credit_max"),
         F.min("DAYS_CREDIT").alias("days_credit_min"),
         F.sum(flag(overdue > 0)).alias("overdue_rows"),
-        F.sum(F.when(active, nan_to_null("AMT_CREDIT_SUM_DEBT"))).alias("active_debt"),
-        F.sum(F.when(active, nan_to_null("AMT_CREDIT_SUM"))).alias("active_credit"),
+        F.sum(F.when(active, F.col("AMT_CREDIT_SUM_DEBT"))).alias("active_debt"),
+        F.sum(F.when(active, F.col("AMT_CREDIT_SUM"))).alias("active_credit"),
         F.max(F.when(active, overdue)).alias("active_overdue_max"),
         F.max(flag(F.col("DAYS_CREDIT") > F.lit(recent_days))).alias("is_recent"),
-    )
+    ]
+
+
+def bureau_loan_partials(bureau: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """Per (client, loan) partial aggregates from which every client feature
+    of ``bureau_features`` can be merged.
+
+    Pre-aggregating by loan turns the two distinct-loan counts into plain
+    counts of these rows, so the plan needs no ``Expand`` and the first
+    shuffle is spread over (client, loan), not over clients alone.
+    """
+    return bureau_rows(bureau).groupBy("SK_ID_CURR", "SK_ID_BUREAU").agg(*bureau_loan_aggregates(recent_days))
 
 
 def bureau_features_from_partials(partials: DataFrame) -> DataFrame:
@@ -177,25 +189,27 @@ def bureau_features(bureau: DataFrame, recent_days: int = RECENT_DAYS) -> DataFr
     return bureau_features_from_partials(bureau_loan_partials(bureau, recent_days))
 
 
-def bureau_balance_features(bureau_balance: DataFrame) -> DataFrame:
-    """Roll monthly statuses up to 7 delinquency features per loan (``SK_ID_BUREAU``).
-
-    The arrears level is the status read as a number ('0' to '5'); 'C', 'X'
-    and other text carry no level.  Every row counts, repeats included.
-    The delinquent share divides rows with a positive level by rows with a
-    month, so a null month can push it above 1.  No output is null.
-    """
+def balance_rows(bureau_balance: DataFrame) -> DataFrame:
+    """Typed month rows with a loan key."""
     require_builder_columns(bureau_balance, "bureau_balance_features")
     bb = typed(bureau_balance, "bureau_balance", ["SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS"])
-    bb = bb.where(F.col("SK_ID_BUREAU").isNotNull())
+    return bb.where(F.col("SK_ID_BUREAU").isNotNull())
+
+
+def bureau_balance_aggregates() -> list[Column]:
+    """Mergeable per-loan aggregates of month rows (also usable in a stream)."""
     level = status_level("STATUS")
-    g = bb.groupBy("SK_ID_BUREAU").agg(
+    return [
         F.count("MONTHS_BALANCE").alias("n"),
         F.min("MONTHS_BALANCE").alias("m_min"),
         F.max("MONTHS_BALANCE").alias("m_max"),
         F.max(level).alias("level_max"),
         F.sum(flag(level > 0)).alias("n_pos"),
-    )
+    ]
+
+
+def bureau_balance_finalize(g: DataFrame) -> DataFrame:
+    """Turn per-loan aggregates into the 7 loan features."""
     return g.select(
         "SK_ID_BUREAU",
         F.col("n").alias("BUREAU_BALANCE_RECORD_COUNT"),
@@ -208,6 +222,18 @@ def bureau_balance_features(bureau_balance: DataFrame) -> DataFrame:
     )
 
 
+def bureau_balance_features(bureau_balance: DataFrame) -> DataFrame:
+    """Roll monthly statuses up to 7 delinquency features per loan (``SK_ID_BUREAU``).
+
+    The arrears level is the status read as a number ('0' to '5'); 'C', 'X'
+    and other text carry no level.  Every row counts, repeats included.
+    The delinquent share divides rows with a positive level by rows with a
+    month, so a null month can push it above 1.  No output is null.
+    """
+    g = balance_rows(bureau_balance).groupBy("SK_ID_BUREAU").agg(*bureau_balance_aggregates())
+    return bureau_balance_finalize(g)
+
+
 def bureau_loan_frame(
     bureau: DataFrame,
     loan_features: DataFrame | None = None,

@@ -61,17 +61,16 @@ def pos_cash_row_progress(pos_cash_balance: DataFrame) -> DataFrame:
     )
 
 
-def pos_cash_features(pos_cash_balance: DataFrame, recent_months: int = RECENT_MONTHS) -> DataFrame:
-    """Roll monthly contract rows up to 12 delay and progress features per client.
-
-    Rows count with repeats; ratios divide by rows with a month, so they
-    may exceed 1.  A condition on a null value is false.  Empty
-    statistics give 0; no output is null.  One hash aggregate, one shuffle.
-    """
+def pos_cash_rows(pos_cash_balance: DataFrame) -> DataFrame:
+    """Typed monthly rows with a client key."""
     require_builder_columns(pos_cash_balance, "pos_cash_features")
-    p = typed(pos_cash_balance, "pos_cash_balance", _COLUMNS).where(F.col("SK_ID_CURR").isNotNull())
+    return typed(pos_cash_balance, "pos_cash_balance", _COLUMNS).where(F.col("SK_ID_CURR").isNotNull())
+
+
+def pos_cash_aggregates(recent_months: int = RECENT_MONTHS) -> list[Column]:
+    """Mergeable per-client aggregates of monthly rows (also usable in a stream)."""
     late = F.col("SK_DPD") > 0
-    g = p.groupBy("SK_ID_CURR").agg(
+    return [
         F.count("MONTHS_BALANCE").alias("m"),
         F.min("MONTHS_BALANCE").alias("m_min"),
         F.max("MONTHS_BALANCE").alias("m_max"),
@@ -82,7 +81,11 @@ def pos_cash_features(pos_cash_balance: DataFrame, recent_months: int = RECENT_M
         F.sum(flag(late)).alias("n_late"),
         F.sum(flag(F.col("SK_DPD_DEF") > 0)).alias("n_late_def"),
         F.sum(flag(late & (F.col("MONTHS_BALANCE") > F.lit(recent_months)))).alias("n_late_recent"),
-    )
+    ]
+
+
+def pos_cash_finalize(g: DataFrame) -> DataFrame:
+    """Turn per-client aggregates into the 12 features."""
     return g.select(
         "SK_ID_CURR",
         F.col("m").alias("POS_RECORD_COUNT"),
@@ -98,3 +101,14 @@ def pos_cash_features(pos_cash_balance: DataFrame, recent_months: int = RECENT_M
         div_or_zero("n_late_recent", "m").alias("POS_RECENT_1Y_DPD_RATIO"),
         flag(F.col("dpd_max") > 0).alias("POS_HAS_DPD_FLAG"),
     )
+
+
+def pos_cash_features(pos_cash_balance: DataFrame, recent_months: int = RECENT_MONTHS) -> DataFrame:
+    """Roll monthly contract rows up to 12 delay and progress features per client.
+
+    Rows count with repeats; ratios divide by rows with a month, so they
+    may exceed 1.  A condition on a null value is false.  Empty
+    statistics give 0; no output is null.  One hash aggregate, one shuffle.
+    """
+    g = pos_cash_rows(pos_cash_balance).groupBy("SK_ID_CURR").agg(*pos_cash_aggregates(recent_months))
+    return pos_cash_finalize(g)

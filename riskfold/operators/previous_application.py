@@ -47,7 +47,8 @@ _COLUMNS = [
 ]
 
 
-def _clean(previous_application: DataFrame) -> DataFrame:
+def previous_application_rows(previous_application: DataFrame) -> DataFrame:
+    """Typed rows, NaN amounts read as missing; rows without a client kept."""
     require_builder_columns(previous_application, "previous_application_features")
     p = typed(previous_application, "previous_application", _COLUMNS)
     return p.select(
@@ -67,7 +68,7 @@ def credit_to_application(credit: str | Column = "AMT_CREDIT", app: str | Column
 def previous_application_row_signals(previous_application: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     """Each earlier application with its status flags and granted-versus-requested
     measures; every row kept, including rows without a client key."""
-    p = _clean(previous_application)
+    p = previous_application_rows(previous_application)
     return p.select(
         "SK_ID_PREV",
         "SK_ID_CURR",
@@ -79,35 +80,57 @@ def previous_application_row_signals(previous_application: DataFrame, recent_day
     )
 
 
-def previous_application_features(previous_application: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
-    """Roll earlier applications up to 18 features per client (``SK_ID_CURR``).
-
-    Approval and refusal counts are rows; the application count is distinct
-    ``SK_ID_PREV``, so the ratios of the two may exceed 1 when rows repeat.
-    The granted/requested ratio averages over all rows with undefined rows
-    as 0, while the granted-minus-requested mean skips rows missing a side.
-    Empty statistics give 0; no output is null.  One distinct count plans
-    as a two-phase aggregate: (client, application) then client.
-    """
-    p = _clean(previous_application).where(F.col("SK_ID_CURR").isNotNull())
+def application_aggregates(recent_days: int = RECENT_DAYS) -> list[Column]:
+    """Mergeable per (client, application) aggregates: counts, extremes and
+    the sums and non-null counts behind every mean."""
     approved = flag(F.col("NAME_CONTRACT_STATUS") == F.lit(APPROVED))
     refused = flag(F.col("NAME_CONTRACT_STATUS") == F.lit(REFUSED))
-    g = p.groupBy("SK_ID_CURR").agg(
-        F.count_distinct("SK_ID_PREV").alias("n"),
+    diff = F.col("AMT_CREDIT") - F.col("AMT_APPLICATION")
+    aggs = [
+        F.count(F.lit(1)).alias("rows"),
         F.sum(approved).alias("ap"),
         F.sum(refused).alias("rf"),
         F.max("DAYS_DECISION").alias("dd_max"),
         F.min("DAYS_DECISION").alias("dd_min"),
         F.sum(flag(F.col("DAYS_DECISION") > F.lit(recent_days))).alias("last_1y"),
-        F.avg("AMT_CREDIT").alias("credit_mean"),
         F.max("AMT_CREDIT").alias("credit_max"),
-        F.avg("AMT_APPLICATION").alias("app_mean"),
-        F.avg("AMT_ANNUITY").alias("annuity_mean"),
-        F.avg("CNT_PAYMENT").alias("cnt_mean"),
         F.max("CNT_PAYMENT").alias("cnt_max"),
-        F.avg(credit_to_application()).alias("ratio_mean"),
-        F.avg(F.col("AMT_CREDIT") - F.col("AMT_APPLICATION")).alias("diff_mean"),
+        F.sum(credit_to_application()).alias("ratio_sum"),
+    ]
+    for name, c in (
+        ("credit", F.col("AMT_CREDIT")),
+        ("app", F.col("AMT_APPLICATION")),
+        ("annuity", F.col("AMT_ANNUITY")),
+        ("cnt", F.col("CNT_PAYMENT")),
+        ("diff", diff),
+    ):
+        aggs += [F.sum(c).alias(f"{name}_sum"), F.count(c).alias(f"{name}_n")]
+    return aggs
+
+
+def previous_application_partials(previous_application: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """Per (client, application) partial aggregates of the client features."""
+    p = previous_application_rows(previous_application).where(F.col("SK_ID_CURR").isNotNull())
+    return p.groupBy("SK_ID_CURR", "SK_ID_PREV").agg(*application_aggregates(recent_days))
+
+
+def previous_application_from_partials(partials: DataFrame) -> DataFrame:
+    """Merge per-application partials into the 18 client features."""
+    sums = ["rows", "ap", "rf", "last_1y", "ratio_sum"] + [
+        f"{n}_{k}" for n in ("credit", "app", "annuity", "cnt", "diff") for k in ("sum", "n")
+    ]
+    g = partials.groupBy("SK_ID_CURR").agg(
+        F.count("SK_ID_PREV").alias("n"),
+        F.max("dd_max").alias("dd_max"),
+        F.min("dd_min").alias("dd_min"),
+        F.max("credit_max").alias("credit_max"),
+        F.max("cnt_max").alias("cnt_max"),
+        *[F.sum(c).alias(c) for c in sums],
     )
+
+    def mean(name: str) -> Column:
+        return F.coalesce(F.try_divide(F.col(f"{name}_sum"), F.col(f"{name}_n")), F.lit(0.0))
+
     return g.select(
         "SK_ID_CURR",
         F.col("n").alias("PREV_APP_COUNT"),
@@ -116,16 +139,33 @@ def previous_application_features(previous_application: DataFrame, recent_days:
         zero_if_null("dd_max").alias("PREV_DAYS_DECISION_MOST_RECENT"),
         zero_if_null("dd_min").alias("PREV_DAYS_DECISION_OLDEST"),
         F.col("last_1y").cast("bigint").alias("PREV_LAST_1Y_APP_COUNT"),
-        F.coalesce("credit_mean", F.lit(0.0)).alias("PREV_AMT_CREDIT_MEAN"),
+        mean("credit").alias("PREV_AMT_CREDIT_MEAN"),
         F.coalesce("credit_max", F.lit(0.0)).alias("PREV_AMT_CREDIT_MAX"),
-        F.coalesce("app_mean", F.lit(0.0)).alias("PREV_AMT_APPLICATION_MEAN"),
-        F.coalesce("annuity_mean", F.lit(0.0)).alias("PREV_AMT_ANNUITY_MEAN"),
-        F.coalesce("cnt_mean", F.lit(0.0)).alias("PREV_CNT_PAYMENT_MEAN"),
+        mean("app").alias("PREV_AMT_APPLICATION_MEAN"),
+        mean("annuity").alias("PREV_AMT_ANNUITY_MEAN"),
+        mean("cnt").alias("PREV_CNT_PAYMENT_MEAN"),
         F.coalesce("cnt_max", F.lit(0.0)).alias("PREV_CNT_PAYMENT_MAX"),
-        F.coalesce("ratio_mean", F.lit(0.0)).alias("PREV_CREDIT_TO_APPLICATION_RATIO_MEAN"),
-        F.coalesce("diff_mean", F.lit(0.0)).alias("PREV_CREDIT_MINUS_APPLICATION_MEAN"),
+        F.coalesce(F.try_divide(F.col("ratio_sum"), F.col("rows")), F.lit(0.0)).alias(
+            "PREV_CREDIT_TO_APPLICATION_RATIO_MEAN"
+        ),
+        mean("diff").alias("PREV_CREDIT_MINUS_APPLICATION_MEAN"),
         div_or_zero("ap", "n").alias("PREV_APPROVAL_RATIO"),
         div_or_zero("rf", "n").alias("PREV_REFUSED_RATIO"),
         flag(F.col("rf") > 0).alias("PREV_HAS_REFUSED_FLAG"),
         zero_if_null(F.col("dd_max") - F.col("dd_min")).alias("PREV_DAYS_DECISION_SPAN"),
     )
+
+
+def previous_application_features(previous_application: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """Roll earlier applications up to 18 features per client (``SK_ID_CURR``).
+
+    Approval and refusal counts are rows; the application count is distinct
+    ``SK_ID_PREV``, so the ratios of the two may exceed 1 when rows repeat.
+    The granted/requested ratio averages over all rows with undefined rows
+    as 0, while the granted-minus-requested mean skips rows missing a side.
+    Empty statistics give 0; no output is null.  Rows are first merged per
+    (client, application), which turns the distinct count into a plain
+    count and spreads the first shuffle over applications rather than
+    clients; the second shuffle moves one small row per application.
+    """
+    return previous_application_from_partials(previous_application_partials(previous_application, recent_days))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what each job returns.
 
-The files beside this module are independent, declarative restatements of
+The .sql files beside this module (and beside the streaming jobs) are independent, declarative restatements of
 the jobs, written over views named after the source tables.  Tests run
 them in DuckDB on the same Parquet files and compare with the Spark jobs.
 """
@@ -10,12 +10,16 @@ from __future__ import annotations
 from functools import cache
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent
+SQL_DIRS = (Path(__file__).parent, Path(__file__).parent.parent / "streaming")
 
 
 @cache
 def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    for folder in SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(f"no reference SQL named {name}")
 
 
 def compose(name: str, **parts: str) -> str:

@@ -1,0 +1,113 @@
+"""Keyed Parquet tables that can be refreshed in place, key by key.
+
+A stored table is laid out in hash buckets of its key
+(``bucket=<pmod(xxhash64(key), buckets)>``).  An upsert rewrites only the
+buckets its new rows fall into: it reads those buckets, drops the rows
+whose keys are being replaced, adds the new rows, stages the result, and
+swaps the staged buckets in with a dynamic partition overwrite.  Upserting
+the same rows twice leaves the same table, which makes the refresh safe to
+repeat after a failure.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskfold.sources.sinks import bucket_of
+
+BUCKET = "bucket"
+# Buckets per stored table.  Each bucket is one folder; an upsert rewrites
+# only the buckets it touches, so more buckets mean smaller rewrites for
+# small refreshes.  Size so a bucket holds a few hundred MB at full scale.
+DEFAULT_BUCKETS = 64
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created in the same call."""
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table without its bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def upsert(
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    bucket_key: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> int:
+    """Replace the rows of ``keys`` present in ``updates`` and insert new ones.
+
+    ``bucket_key`` (default: the first key) decides the bucket, so rows of
+    one client stay together even when the table is keyed more finely.
+    Returns the number of buckets rewritten.  The touched-bucket list is at
+    most ``buckets`` integers; no table data passes through the driver.
+    """
+    spark = updates.sparkSession
+    bucket_key = bucket_key or keys[0]
+    exists = table_exists(spark, path)
+    staging = f"{path.rstrip('/')}-staging-{uuid.uuid4().hex}"
+    try:
+        staged_updates = f"{staging}/updates"
+        updates.withColumn(BUCKET, bucket_of(bucket_key, buckets)).write.mode("overwrite").parquet(staged_updates)
+        new_rows = spark.read.parquet(staged_updates)
+        touched = [r[0] for r in new_rows.select(BUCKET).distinct().collect()]
+        if not touched:
+            return 0
+        if exists:
+            current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+            kept = current.join(new_rows.select(*keys), on=list(keys), how="left_anti")
+            merged = kept.unionByName(new_rows.select(*kept.columns))
+        else:
+            merged = new_rows
+        staged_merge = f"{staging}/merged"
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged_merge)
+        (
+            spark.read.parquet(staged_merge)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
+        return len(touched)
+    finally:
+        _remove_own(spark, staging)
+
+
+def write_store(df: DataFrame, path: str, bucket_key: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write a whole table in the bucketed layout, replacing what was there."""
+    (
+        df.withColumn(BUCKET, bucket_of(bucket_key, buckets))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def rows_for_keys(spark: SparkSession, path: str, keys: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Stored rows whose ``key`` appears in ``keys``, reading only the
+    buckets those keys fall into."""
+    touched = [r[0] for r in keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
+    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    return stored.join(keys.select(key).distinct(), on=key, how="left_semi").drop(BUCKET)
