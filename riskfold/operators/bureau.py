@@ -305,3 +305,80 @@ def bureau_client_features(
         F.max(flag(recent & (dpd_max > 0))).alias("HAS_RECENT_DPD"),
     )
     return g.select("SK_ID_CURR", *BUREAU_CLIENT_FEATURE_COLUMNS)
+
+
+def bureau_client_features_from_parts(
+    bureau: DataFrame,
+    loan_features: DataFrame,
+    client_features: DataFrame,
+    recent_column: str = RECENT_DPD_COLUMN,
+    recent_bound: int = RECENT_DPD_BOUND,
+) -> DataFrame:
+    """The same 17 client features as ``bureau_client_features`` over the
+    loan frame, planned so that no row-level join runs on the client key.
+
+    Loan features are joined to bureau rows on the loan key, the rows are
+    aggregated per client (partial aggregation collapses a client with very
+    many loans before the shuffle), and only then is the one-row-per-client
+    bureau feature table joined on the client key.  The client-level
+    columns of the frame are constant per client, so their max, min and the
+    recent-delinquency flag follow from that single joined value.
+    """
+    keys = typed(bureau, "bureau", ["SK_ID_CURR", "SK_ID_BUREAU"]).where(F.col("SK_ID_CURR").isNotNull())
+    frame = keys.join(loan_features.select("SK_ID_BUREAU", *BUREAU_BALANCE_FEATURE_COLUMNS), "SK_ID_BUREAU", "left")
+    client_level = recent_column in BUREAU_FEATURE_COLUMNS
+    dpd_max = F.col("BUREAU_BALANCE_DPD_MAX")
+    ratio = F.col("BUREAU_BALANCE_DPD_RATIO")
+    span_ = F.col("BUREAU_BALANCE_MONTH_SPAN")
+    both = ratio.isNotNull() & span_.isNotNull()
+    recent_row = dpd_max > 0 if client_level else (F.col(recent_column) >= F.lit(recent_bound)) & (dpd_max > 0)
+    g = frame.groupBy("SK_ID_CURR").agg(
+        F.count("SK_ID_BUREAU").alias("SK_ID_BUREAU_COUNT"),
+        F.max(dpd_max).alias("BUREAU_BALANCE_DPD_MAX_MAX"),
+        F.avg(dpd_max).alias("BUREAU_BALANCE_DPD_MAX_MEAN"),
+        F.avg(ratio).alias("BUREAU_BALANCE_DPD_RATIO_MEAN"),
+        F.max(ratio).alias("BUREAU_BALANCE_DPD_RATIO_MAX"),
+        zero_if_null(F.sum("BUREAU_BALANCE_HAS_POSITIVE_DPD"))
+        .cast("bigint")
+        .alias("BUREAU_BALANCE_HAS_POSITIVE_DPD_SUM"),
+        F.avg("BUREAU_BALANCE_HAS_POSITIVE_DPD").alias("BUREAU_BALANCE_HAS_POSITIVE_DPD_MEAN"),
+        F.avg(span_).alias("BUREAU_BALANCE_MONTH_SPAN_MEAN"),
+        F.max(span_).alias("BUREAU_BALANCE_MONTH_SPAN_MAX"),
+        F.max("BUREAU_BALANCE_OLDEST_MONTH").alias("BUREAU_BALANCE_OLDEST_MONTH_MAX"),
+        F.min("BUREAU_BALANCE_OLDEST_MONTH").alias("BUREAU_BALANCE_OLDEST_MONTH_MIN"),
+        F.max("BUREAU_BALANCE_MOST_RECENT_MONTH").alias("BUREAU_BALANCE_MOST_RECENT_MONTH_MAX"),
+        F.min("BUREAU_BALANCE_MOST_RECENT_MONTH").alias("BUREAU_BALANCE_MOST_RECENT_MONTH_MIN"),
+        div_or_null(F.sum(F.when(both, ratio * span_)), F.sum(F.when(both, span_))).alias(
+            "BUREAU_BALANCE_DPD_RATIO_WEIGHTED_MEAN"
+        ),
+        F.max(flag(recent_row)).alias("_recent_row"),
+    )
+    newest = client_features.select("SK_ID_CURR", F.col("BUREAU_DAYS_CREDIT_MOST_RECENT").alias("_newest"))
+    joined = g.join(newest, "SK_ID_CURR", "left")
+    if client_level:
+        client_value = F.col("_newest") if recent_column == "BUREAU_DAYS_CREDIT_MOST_RECENT" else None
+        if client_value is None:
+            raise ValueError(f"unsupported client-level recent column {recent_column}")
+        has_recent = flag((client_value >= F.lit(recent_bound)) & (F.col("_recent_row") == 1))
+    else:
+        has_recent = F.col("_recent_row")
+    return joined.select(
+        "SK_ID_CURR",
+        "SK_ID_BUREAU_COUNT",
+        "BUREAU_BALANCE_DPD_MAX_MAX",
+        "BUREAU_BALANCE_DPD_MAX_MEAN",
+        "BUREAU_BALANCE_DPD_RATIO_MEAN",
+        "BUREAU_BALANCE_DPD_RATIO_MAX",
+        "BUREAU_BALANCE_HAS_POSITIVE_DPD_SUM",
+        "BUREAU_BALANCE_HAS_POSITIVE_DPD_MEAN",
+        "BUREAU_BALANCE_MONTH_SPAN_MEAN",
+        "BUREAU_BALANCE_MONTH_SPAN_MAX",
+        F.col("_newest").alias("BUREAU_DAYS_CREDIT_MOST_RECENT_MAX"),
+        F.col("_newest").alias("BUREAU_DAYS_CREDIT_MOST_RECENT_MIN"),
+        "BUREAU_BALANCE_OLDEST_MONTH_MAX",
+        "BUREAU_BALANCE_OLDEST_MONTH_MIN",
+        "BUREAU_BALANCE_MOST_RECENT_MONTH_MAX",
+        "BUREAU_BALANCE_MOST_RECENT_MONTH_MIN",
+        "BUREAU_BALANCE_DPD_RATIO_WEIGHTED_MEAN",
+        has_recent.alias("HAS_RECENT_DPD"),
+    )

@@ -19,7 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import matrix as matrix_ops
-from riskfold.operators.bureau import bureau_balance_features, bureau_client_features, bureau_features, bureau_loan_frame
+from riskfold.operators.bureau import (
+    bureau_balance_features,
+    bureau_client_features_from_parts,
+    bureau_features,
+)
 from riskfold.operators.installments import installments_features
 from riskfold.operators.pos_cash import pos_cash_features
 from riskfold.operators.previous_application import previous_application_features
@@ -71,12 +75,10 @@ def credit_feature_build(spark: SparkSession, source_dir: str, out_dir: str | No
     written["bureau_balance_features"] = write_and_read(
         bureau_balance_features(src["bureau_balance"]), path("bureau_balance_features")
     )
-    frame = bureau_loan_frame(
-        src["bureau"],
-        loan_features=written["bureau_balance_features"],
-        client_features=written["bureau_features"],
+    client_bureau = bureau_client_features_from_parts(
+        src["bureau"], written["bureau_balance_features"], written["bureau_features"]
     )
-    written["bureau_client_features"] = write_and_read(bureau_client_features(frame), path("bureau_client_features"))
+    written["bureau_client_features"] = write_and_read(client_bureau, path("bureau_client_features"))
     written["previous_application_features"] = write_and_read(
         previous_application_features(src["previous_application"]), path("previous_application_features")
     )
@@ -104,10 +106,11 @@ def client_feature_plans(spark: SparkSession, source_dir: str) -> dict[str, Data
         return read_table(spark, source_dir, table, list(cols))
 
     bureau = t("bureau_features")
+    client_bureau = bureau_features(bureau)
     return {
-        "bureau_features": bureau_features(bureau),
-        "bureau_client_features": bureau_client_features(
-            bureau_loan_frame(bureau, bureau_balance=t("bureau_balance_features"))
+        "bureau_features": client_bureau,
+        "bureau_client_features": bureau_client_features_from_parts(
+            bureau, bureau_balance_features(t("bureau_balance_features")), client_bureau
         ),
         "previous_application_features": previous_application_features(t("previous_application_features")),
         "pos_cash_features": pos_cash_features(t("pos_cash_features")),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.operators.bureau import (
     bureau_balance_features,
-    bureau_client_features,
+    bureau_client_features_from_parts,
     bureau_features,
     bureau_loan_frame,
 )
@@ -55,20 +55,26 @@ def build_bureau_loan_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return loan_frame_from_sources(spark, source_dir)
 
 
+def client_bureau_features_from_sources(
+    spark: SparkSession, source_dir: str, recent_column: str = "BUREAU_DAYS_CREDIT_MOST_RECENT", recent_bound: int = -3
+) -> DataFrame:
+    """17 client-level bureau features over the loan frame of the sources,
+    planned without a row-level join on the client key."""
+    bureau = _read_for(spark, source_dir, "bureau_features")
+    loans = bureau_balance_features(_read_for(spark, source_dir, "bureau_balance_features"))
+    return bureau_client_features_from_parts(bureau, loans, bureau_features(bureau), recent_column, recent_bound)
+
+
 def build_bureau_client_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """17 client-level bureau features from the loan frame, written as a table."""
-    df = bureau_client_features(loan_frame_from_sources(spark, source_dir))
+    df = client_bureau_features_from_sources(spark, source_dir)
     return write_and_read(df, _target(spark, "bureau_client_features", out_dir))
 
 
 def build_bureau_client_features_3m(spark: SparkSession, source_dir: str) -> DataFrame:
     """Client-level bureau features whose recent-delinquency flag looks at
     loans reporting in the last three months of balance history."""
-    return bureau_client_features(
-        loan_frame_from_sources(spark, source_dir),
-        recent_column="BUREAU_BALANCE_MOST_RECENT_MONTH",
-        recent_bound=-3,
-    )
+    return client_bureau_features_from_sources(spark, source_dir, "BUREAU_BALANCE_MOST_RECENT_MONTH", -3)
 
 
 def build_previous_application_features(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import explore, profile, quality
-from riskfold.operators.bureau import bureau_client_features
+from riskfold.plans.build import client_feature_plans
 from riskfold.plans.features import loan_frame_from_sources
 from riskfold.sources.sinks import output_dir, write_table
 from riskfold.sources.tables import (
@@ -18,10 +18,6 @@ from riskfold.sources.tables import (
     read_raw,
     read_table,
 )
-from riskfold.operators.bureau import bureau_features
-from riskfold.operators.installments import installments_features
-from riskfold.operators.pos_cash import pos_cash_features
-from riskfold.operators.previous_application import previous_application_features
 
 # The client that owns an outsized share of payment rows; always worth a look.
 HEAVY_CLIENT = 100042
@@ -100,23 +96,10 @@ def client_lookup(spark: SparkSession, source_dir: str, clients: Sequence[int] |
     return explore.rows_of_clients(loan_frame_from_sources(spark, source_dir), clients)
 
 
-def client_feature_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five client feature tables as lazy plans, by name."""
-    return {
-        "bureau_features": bureau_features(read_table(spark, source_dir, "bureau")),
-        "bureau_client_features": bureau_client_features(loan_frame_from_sources(spark, source_dir)),
-        "previous_application_features": previous_application_features(
-            read_table(spark, source_dir, "previous_application")
-        ),
-        "pos_cash_features": pos_cash_features(read_table(spark, source_dir, "pos_cash_balance")),
-        "installments_features": installments_features(read_table(spark, source_dir, "installments_payments")),
-    }
-
-
 def feature_card(spark: SparkSession, source_dir: str, clients: Sequence[int] | None = None) -> DataFrame:
     """All features of the listed clients as (table, feature, value) rows."""
     clients = list(clients) if clients is not None else lookup_clients(spark, source_dir)
-    return explore.feature_card(spark, client_feature_tables(spark, source_dir), clients)
+    return explore.feature_card(spark, client_feature_plans(spark, source_dir), clients)
 
 
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:

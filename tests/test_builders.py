@@ -290,3 +290,23 @@ def test_same_result_after_repartition(spark):
     a = rows_of(installments_features(df), "SK_ID_CURR")
     b = rows_of(installments_features(df.repartition(7)), "SK_ID_CURR")
     assert_rows_close(a, b)
+
+
+@pytest.mark.parametrize(
+    "recent_column", ["BUREAU_DAYS_CREDIT_MOST_RECENT", "BUREAU_BALANCE_MOST_RECENT_MONTH"]
+)
+def test_client_features_without_row_join_equal_loan_frame_path(spark, bureau, balance, data_root, recent_column):
+    import os
+
+    from riskfold.operators.bureau import bureau_client_features_from_parts
+    from riskfold.sources.tables import read_table
+
+    odd = os.path.join(data_root, "odd")
+    for b, bb in ((bureau, balance), (read_table(spark, odd, "bureau"), read_table(spark, odd, "bureau_balance"))):
+        reference = bureau_client_features(bureau_loan_frame(b, bureau_balance=bb), recent_column, -3)
+        planned = bureau_client_features_from_parts(
+            b, bureau_balance_features(bb), bureau_features(b), recent_column, -3
+        )
+        assert planned.columns == reference.columns
+        assert dict(planned.dtypes) == dict(reference.dtypes)
+        assert_rows_close(rows_of(planned, "SK_ID_CURR"), rows_of(reference, "SK_ID_CURR"))
