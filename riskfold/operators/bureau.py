@@ -313,6 +313,7 @@ def bureau_client_features_from_parts(
     client_features: DataFrame,
     recent_column: str = RECENT_DPD_COLUMN,
     recent_bound: int = RECENT_DPD_BOUND,
+    weight: str | None = None,
 ) -> DataFrame:
     """The same 17 client features as ``bureau_client_features`` over the
     loan frame, planned so that no row-level join runs on the client key.
@@ -323,32 +324,44 @@ def bureau_client_features_from_parts(
     bureau feature table joined on the client key.  The client-level
     columns of the frame are constant per client, so their max, min and the
     recent-delinquency flag follow from that single joined value.
+
+    With ``weight``, each input row stands for that many identical bureau
+    rows (for example per (client, loan) row counts kept by a stream), and
+    counts, sums and means are weighted accordingly.
     """
-    keys = typed(bureau, "bureau", ["SK_ID_CURR", "SK_ID_BUREAU"]).where(F.col("SK_ID_CURR").isNotNull())
+    if weight is None:
+        keys = typed(bureau, "bureau", ["SK_ID_CURR", "SK_ID_BUREAU"]).withColumn("_w", F.lit(1))
+    else:
+        keys = bureau.select("SK_ID_CURR", "SK_ID_BUREAU", F.col(weight).alias("_w"))
+    keys = keys.where(F.col("SK_ID_CURR").isNotNull())
     frame = keys.join(loan_features.select("SK_ID_BUREAU", *BUREAU_BALANCE_FEATURE_COLUMNS), "SK_ID_BUREAU", "left")
     client_level = recent_column in BUREAU_FEATURE_COLUMNS
+    w = F.col("_w")
     dpd_max = F.col("BUREAU_BALANCE_DPD_MAX")
     ratio = F.col("BUREAU_BALANCE_DPD_RATIO")
     span_ = F.col("BUREAU_BALANCE_MONTH_SPAN")
+    has_pos = F.col("BUREAU_BALANCE_HAS_POSITIVE_DPD")
     both = ratio.isNotNull() & span_.isNotNull()
+
+    def weighted_mean(x: Column) -> Column:
+        return div_or_null(F.sum(x * w), F.sum(F.when(x.isNotNull(), w)))
+
     recent_row = dpd_max > 0 if client_level else (F.col(recent_column) >= F.lit(recent_bound)) & (dpd_max > 0)
     g = frame.groupBy("SK_ID_CURR").agg(
-        F.count("SK_ID_BUREAU").alias("SK_ID_BUREAU_COUNT"),
+        zero_if_null(F.sum(F.when(F.col("SK_ID_BUREAU").isNotNull(), w))).cast("bigint").alias("SK_ID_BUREAU_COUNT"),
         F.max(dpd_max).alias("BUREAU_BALANCE_DPD_MAX_MAX"),
-        F.avg(dpd_max).alias("BUREAU_BALANCE_DPD_MAX_MEAN"),
-        F.avg(ratio).alias("BUREAU_BALANCE_DPD_RATIO_MEAN"),
+        weighted_mean(dpd_max).alias("BUREAU_BALANCE_DPD_MAX_MEAN"),
+        weighted_mean(ratio).alias("BUREAU_BALANCE_DPD_RATIO_MEAN"),
         F.max(ratio).alias("BUREAU_BALANCE_DPD_RATIO_MAX"),
-        zero_if_null(F.sum("BUREAU_BALANCE_HAS_POSITIVE_DPD"))
-        .cast("bigint")
-        .alias("BUREAU_BALANCE_HAS_POSITIVE_DPD_SUM"),
-        F.avg("BUREAU_BALANCE_HAS_POSITIVE_DPD").alias("BUREAU_BALANCE_HAS_POSITIVE_DPD_MEAN"),
-        F.avg(span_).alias("BUREAU_BALANCE_MONTH_SPAN_MEAN"),
+        zero_if_null(F.sum(has_pos * w)).cast("bigint").alias("BUREAU_BALANCE_HAS_POSITIVE_DPD_SUM"),
+        weighted_mean(has_pos.cast("double")).alias("BUREAU_BALANCE_HAS_POSITIVE_DPD_MEAN"),
+        weighted_mean(span_.cast("double")).alias("BUREAU_BALANCE_MONTH_SPAN_MEAN"),
         F.max(span_).alias("BUREAU_BALANCE_MONTH_SPAN_MAX"),
         F.max("BUREAU_BALANCE_OLDEST_MONTH").alias("BUREAU_BALANCE_OLDEST_MONTH_MAX"),
         F.min("BUREAU_BALANCE_OLDEST_MONTH").alias("BUREAU_BALANCE_OLDEST_MONTH_MIN"),
         F.max("BUREAU_BALANCE_MOST_RECENT_MONTH").alias("BUREAU_BALANCE_MOST_RECENT_MONTH_MAX"),
         F.min("BUREAU_BALANCE_MOST_RECENT_MONTH").alias("BUREAU_BALANCE_MOST_RECENT_MONTH_MIN"),
-        div_or_null(F.sum(F.when(both, ratio * span_)), F.sum(F.when(both, span_))).alias(
+        div_or_null(F.sum(F.when(both, ratio * span_ * w)), F.sum(F.when(both, span_ * w))).alias(
             "BUREAU_BALANCE_DPD_RATIO_WEIGHTED_MEAN"
         ),
         F.max(flag(recent_row)).alias("_recent_row"),
@@ -356,10 +369,9 @@ def bureau_client_features_from_parts(
     newest = client_features.select("SK_ID_CURR", F.col("BUREAU_DAYS_CREDIT_MOST_RECENT").alias("_newest"))
     joined = g.join(newest, "SK_ID_CURR", "left")
     if client_level:
-        client_value = F.col("_newest") if recent_column == "BUREAU_DAYS_CREDIT_MOST_RECENT" else None
-        if client_value is None:
+        if recent_column != "BUREAU_DAYS_CREDIT_MOST_RECENT":
             raise ValueError(f"unsupported client-level recent column {recent_column}")
-        has_recent = flag((client_value >= F.lit(recent_bound)) & (F.col("_recent_row") == 1))
+        has_recent = flag((F.col("_newest") >= F.lit(recent_bound)) & (F.col("_recent_row") == 1))
     else:
         has_recent = F.col("_recent_row")
     return joined.select(

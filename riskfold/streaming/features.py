@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from riskfold.operators.bureau import (
     bureau_balance_aggregates,
     bureau_balance_finalize,
-    bureau_client_features,
+    bureau_client_features_from_parts,
     bureau_features_from_partials,
     bureau_loan_aggregates,
     status_level,
@@ -250,19 +250,14 @@ def bureau_client_features_stream(
 
 
 def client_features_from_loan_rows(spark: SparkSession, client_rows: DataFrame, loans_path: str) -> DataFrame:
-    """Rebuild the loan frame of some clients from stored (client, loan, rows)
-    partials and stored loan features, then aggregate client features.
-
-    Each partial row stands for ``rows`` identical bureau rows, so it is
-    expanded back to that many frame rows: the result equals the frame of
-    the original rows for these clients.
+    """Client-level bureau features of some clients from stored
+    (client, loan, rows, newest credit day) partials and stored loan
+    features.  Each partial row stands for ``rows`` identical bureau rows,
+    so the aggregation weights it by that count instead of re-expanding it.
     """
     newest = client_rows.groupBy("SK_ID_CURR").agg(
         F.coalesce(F.max("days_credit_max"), F.lit(0)).alias("BUREAU_DAYS_CREDIT_MOST_RECENT")
     )
-    frame = client_rows.select(
-        "SK_ID_CURR", "SK_ID_BUREAU", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("_copy")
-    ).drop("_copy")
     if store.table_exists(spark, loans_path):
         loans = store.read_store(spark, loans_path)
     else:
@@ -271,5 +266,4 @@ def client_features_from_loan_rows(spark: SparkSession, client_rows: DataFrame,
                 [], "SK_ID_BUREAU bigint, n bigint, m_min bigint, m_max bigint, level_max double, n_pos bigint"
             )
         )
-    frame = frame.join(loans, "SK_ID_BUREAU", "left").join(newest, "SK_ID_CURR", "left")
-    return bureau_client_features(frame)
+    return bureau_client_features_from_parts(client_rows, loans, newest, weight="rows")

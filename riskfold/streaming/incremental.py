@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from riskfold.operators.bureau import (
     bureau_balance_features,
-    bureau_client_features,
+    bureau_client_features_from_parts,
     bureau_features,
-    bureau_loan_frame,
 )
 from riskfold.operators.installments import installments_features
 from riskfold.sources.sinks import bucket_of
@@ -71,7 +70,7 @@ def refresh_bureau_client_features(
     Loan features are recomputed from all stored months of the touched
     loans.  Client features are recomputed from the touched clients'
     bureau rows, with their loans' stored features and their bureau
-    client features, through the same loan frame as the full build.
+    client features, by the same plan as the full build.
     """
     append_history(month_batch, history_path, "SK_ID_BUREAU", batch_id)
     touched_loans = month_batch.where(F.col("SK_ID_BUREAU").isNotNull()).select("SK_ID_BUREAU").distinct()
@@ -87,8 +86,6 @@ def refresh_bureau_client_features(
     client_bureau = bureau.join(owners, "SK_ID_CURR", "left_semi")
     client_loans = client_bureau.select("SK_ID_BUREAU").distinct()
     loan_features = store.rows_for_keys(spark, loans_path, client_loans, "SK_ID_BUREAU")
-    frame = bureau_loan_frame(
-        client_bureau, loan_features=loan_features, client_features=bureau_features(client_bureau)
-    )
-    store.upsert(bureau_client_features(frame), clients_path, ["SK_ID_CURR"])
+    refreshed = bureau_client_features_from_parts(client_bureau, loan_features, bureau_features(client_bureau))
+    store.upsert(refreshed, clients_path, ["SK_ID_CURR"])
     return store.read_store(spark, clients_path)

@@ -67,10 +67,8 @@ def upsert(
     bucket_key = bucket_key or keys[0]
     exists = table_exists(spark, path)
     staging = f"{path.rstrip('/')}-staging-{uuid.uuid4().hex}"
+    new_rows = updates.withColumn(BUCKET, bucket_of(bucket_key, buckets)).persist()
     try:
-        staged_updates = f"{staging}/updates"
-        updates.withColumn(BUCKET, bucket_of(bucket_key, buckets)).write.mode("overwrite").parquet(staged_updates)
-        new_rows = spark.read.parquet(staged_updates)
         touched = [r[0] for r in new_rows.select(BUCKET).distinct().collect()]
         if not touched:
             return 0
@@ -80,10 +78,10 @@ def upsert(
             merged = kept.unionByName(new_rows.select(*kept.columns))
         else:
             merged = new_rows
-        staged_merge = f"{staging}/merged"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged_merge)
+        # Stage first: the target cannot be overwritten while it is being read.
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         (
-            spark.read.parquet(staged_merge)
+            spark.read.parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -91,6 +89,7 @@ def upsert(
         )
         return len(touched)
     finally:
+        new_rows.unpersist()
         _remove_own(spark, staging)
 
 
