@@ -32,6 +32,7 @@ def append_history(rows: DataFrame, path: str, key: str, batch_id: str, buckets:
     (
         rows.withColumn(store.BUCKET, bucket_of(key, buckets))
         .withColumn(BATCH, F.lit(batch_id))
+        .repartition(store.BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(store.BUCKET, BATCH)

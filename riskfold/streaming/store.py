@@ -79,9 +79,10 @@ def upsert(
         else:
             merged = new_rows
         # Stage first: the target cannot be overwritten while it is being read.
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         (
             spark.read.parquet(staging)
+            .repartition(BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -97,6 +98,7 @@ def write_store(df: DataFrame, path: str, bucket_key: str, buckets: int = DEFAUL
     """Write a whole table in the bucketed layout, replacing what was there."""
     (
         df.withColumn(BUCKET, bucket_of(bucket_key, buckets))
+        .repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(BUCKET)
