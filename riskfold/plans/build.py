@@ -14,6 +14,7 @@ import json
 import logging
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,22 +71,22 @@ def credit_feature_build(spark: SparkSession, source_dir: str, out_dir: str | No
     def path(name: str) -> str:
         return os.path.join(base, name)
 
-    written: dict[str, DataFrame] = {}
-    written["bureau_features"] = write_and_read(bureau_features(src["bureau"]), path("bureau_features"))
-    written["bureau_balance_features"] = write_and_read(
-        bureau_balance_features(src["bureau_balance"]), path("bureau_balance_features")
-    )
+    independent = {
+        "bureau_features": lambda: bureau_features(src["bureau"]),
+        "bureau_balance_features": lambda: bureau_balance_features(src["bureau_balance"]),
+        "previous_application_features": lambda: previous_application_features(src["previous_application"]),
+        "pos_cash_features": lambda: pos_cash_features(src["pos_cash_balance"]),
+        "installments_features": lambda: installments_features(src["installments_payments"]),
+    }
+    # The five source-level tables do not depend on each other: submit their
+    # jobs together so the scheduler can overlap them across the cluster.
+    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+        futures = {name: pool.submit(lambda n=name: write_and_read(independent[n](), path(n))) for name in independent}
+        written: dict[str, DataFrame] = {name: f.result() for name, f in futures.items()}
     client_bureau = bureau_client_features_from_parts(
         src["bureau"], written["bureau_balance_features"], written["bureau_features"]
     )
     written["bureau_client_features"] = write_and_read(client_bureau, path("bureau_client_features"))
-    written["previous_application_features"] = write_and_read(
-        previous_application_features(src["previous_application"]), path("previous_application_features")
-    )
-    written["pos_cash_features"] = write_and_read(pos_cash_features(src["pos_cash_balance"]), path("pos_cash_features"))
-    written["installments_features"] = write_and_read(
-        installments_features(src["installments_payments"]), path("installments_features")
-    )
     app = read_table(spark, source_dir, "application", ["SK_ID_CURR", "TARGET"])
     written["feature_matrix"] = write_and_read(matrix_ops.feature_matrix(app, written), path("feature_matrix"))
 
