@@ -77,6 +77,13 @@ class StreamPaths:
         return os.path.join(self.root, name)
 
 
+# State store used for the streaming aggregations unless the session picks
+# one: RocksDB keeps per-key state on local disk with checkpointed changes,
+# so state size is not bounded by executor memory.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_until_caught_up(
     stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, name: str | None = None
 ) -> None:
@@ -85,6 +92,9 @@ def run_until_caught_up(
     Run it on a schedule (or swap in a processing-time trigger) to keep the
     tables current; each run resumes from the checkpoint.
     """
+    spark = stream.sparkSession
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
