@@ -233,6 +233,7 @@ def bureau_client_features_stream(
     )
     loans_path = paths.table("bureau_balance_features")
     partials_path = paths.table("bureau_loan_rows")
+    owners_path = paths.table("bureau_loan_owners")
     out = paths.table("bureau_client_features")
 
     def sink(batch: DataFrame, _epoch: int) -> None:
@@ -244,12 +245,18 @@ def bureau_client_features_stream(
                 store.upsert(bureau_balance_finalize(loan_rows), loans_path, ["SK_ID_BUREAU"])
             if not bureau_rows.isEmpty():
                 store.upsert(bureau_rows, partials_path, ["SK_ID_CURR", "SK_ID_BUREAU"], bucket_key="SK_ID_CURR")
-            if not store.table_exists(spark, partials_path):
+                # Loan -> owning client, laid out by loan, to find the owners of
+                # loans whose months arrive later without scanning all clients.
+                store.upsert(
+                    bureau_rows.select("SK_ID_BUREAU", "SK_ID_CURR"),
+                    owners_path,
+                    ["SK_ID_BUREAU", "SK_ID_CURR"],
+                    bucket_key="SK_ID_BUREAU",
+                )
+            if not store.table_exists(spark, owners_path):
                 return
-            stored = store.read_store(spark, partials_path)
-            touched = bureau_rows.select("SK_ID_CURR").unionByName(
-                stored.join(loan_rows.select("SK_ID_BUREAU"), "SK_ID_BUREAU", "left_semi").select("SK_ID_CURR")
-            ).distinct()
+            owners = store.rows_for_keys(spark, owners_path, loan_rows.select("SK_ID_BUREAU"), "SK_ID_BUREAU")
+            touched = bureau_rows.select("SK_ID_CURR").unionByName(owners.select("SK_ID_CURR")).distinct()
             client_rows = store.rows_for_keys(spark, partials_path, touched, "SK_ID_CURR")
             store.upsert(client_features_from_loan_rows(spark, client_rows, loans_path), out, ["SK_ID_CURR"])
         finally:
