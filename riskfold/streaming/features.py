@@ -104,8 +104,10 @@ def run_until_caught_up(
 # -- bureau_balance: one feature row per loan ---------------------------------
 
 
-def bureau_balance_features_stream(spark: SparkSession, source: str, paths: StreamPaths) -> DataFrame:
-    rows = read_arriving(spark, source, "bureau_balance").where(F.col("SK_ID_BUREAU").isNotNull())
+def bureau_balance_features_stream(
+    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    rows = read_arriving(spark, source, "bureau_balance", files_per_batch).where(F.col("SK_ID_BUREAU").isNotNull())
     agg = rows.groupBy("SK_ID_BUREAU").agg(*bureau_balance_aggregates())
     out = paths.table("bureau_balance_features")
 
@@ -119,8 +121,10 @@ def bureau_balance_features_stream(spark: SparkSession, source: str, paths: Stre
 # -- pos_cash_balance and installments: one feature row per client -----------
 
 
-def pos_cash_features_stream(spark: SparkSession, source: str, paths: StreamPaths) -> DataFrame:
-    rows = read_arriving(spark, source, "pos_cash_balance").where(F.col("SK_ID_CURR").isNotNull())
+def pos_cash_features_stream(
+    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    rows = read_arriving(spark, source, "pos_cash_balance", files_per_batch).where(F.col("SK_ID_CURR").isNotNull())
     agg = rows.groupBy("SK_ID_CURR").agg(*pos_cash_aggregates())
     out = paths.table("pos_cash_features")
 
@@ -131,8 +135,10 @@ def pos_cash_features_stream(spark: SparkSession, source: str, paths: StreamPath
     return store.read_store(spark, out)
 
 
-def installments_features_stream(spark: SparkSession, source: str, paths: StreamPaths) -> DataFrame:
-    rows = read_arriving(spark, source, "installments_payments").where(F.col("SK_ID_CURR").isNotNull())
+def installments_features_stream(
+    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    rows = read_arriving(spark, source, "installments_payments", files_per_batch).where(F.col("SK_ID_CURR").isNotNull())
     agg = rows.groupBy("SK_ID_CURR").agg(*installments_aggregates(rows))
     out = paths.table("installments_features")
 
@@ -167,8 +173,10 @@ def _partials_then_clients(
     return store.read_store(spark, out)
 
 
-def bureau_features_stream(spark: SparkSession, source: str, paths: StreamPaths) -> DataFrame:
-    rows = read_arriving(spark, source, "bureau").where(F.col("SK_ID_CURR").isNotNull())
+def bureau_features_stream(
+    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    rows = read_arriving(spark, source, "bureau", files_per_batch).where(F.col("SK_ID_CURR").isNotNull())
     rows = rows.withColumns(
         {c: F.nanvl(c, F.lit(None).cast("double")) for c in ("AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_MAX_OVERDUE")}
     )
@@ -176,8 +184,10 @@ def bureau_features_stream(spark: SparkSession, source: str, paths: StreamPaths)
     return _partials_then_clients(spark, partial, paths, "SK_ID_BUREAU", bureau_features_from_partials, "bureau_features")
 
 
-def previous_application_features_stream(spark: SparkSession, source: str, paths: StreamPaths) -> DataFrame:
-    rows = previous_application_rows(read_arriving(spark, source, "previous_application"))
+def previous_application_features_stream(
+    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    rows = previous_application_rows(read_arriving(spark, source, "previous_application", files_per_batch))
     rows = rows.where(F.col("SK_ID_CURR").isNotNull())
     partial = rows.groupBy("SK_ID_CURR", "SK_ID_PREV").agg(*application_aggregates())
     return _partials_then_clients(
@@ -191,7 +201,11 @@ _KIND = "kind"
 
 
 def bureau_client_features_stream(
-    spark: SparkSession, bureau_source: str, balance_source: str, paths: StreamPaths
+    spark: SparkSession,
+    bureau_source: str,
+    balance_source: str,
+    paths: StreamPaths,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Client-level bureau features over two streams, bureau rows and month rows.
 
@@ -202,7 +216,7 @@ def bureau_client_features_stream(
     either (clients owning a touched loan included), rebuilds their loan
     frame rows and re-aggregates their client features.
     """
-    bureau = read_arriving(spark, bureau_source, "bureau").select(
+    bureau = read_arriving(spark, bureau_source, "bureau", files_per_batch).select(
         F.lit("b").alias(_KIND),
         "SK_ID_BUREAU",
         "SK_ID_CURR",
@@ -210,7 +224,7 @@ def bureau_client_features_stream(
         F.lit(None).cast("bigint").alias("MONTHS_BALANCE"),
         F.lit(None).cast("string").alias("STATUS"),
     )
-    months = read_arriving(spark, balance_source, "bureau_balance").select(
+    months = read_arriving(spark, balance_source, "bureau_balance", files_per_batch).select(
         F.lit("m").alias(_KIND),
         "SK_ID_BUREAU",
         F.lit(None).cast("bigint").alias("SK_ID_CURR"),
