@@ -83,18 +83,22 @@ def parse_typed(text: Column, spark_type: str) -> Column:
     return F.coalesce(F.trim(text).try_cast(spark_type), whole)
 
 
-def read_delimited_text(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
+def read_delimited_text(
+    spark: SparkSession, path: str, encoding: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Every field of a header-first, comma-separated file as text.
 
-    Quoted fields may hold commas, doubled quotes and line breaks; leading
-    and trailing spaces are kept.
+    Quoted fields may hold commas and doubled quotes; leading and trailing
+    spaces are kept.  Files are split across tasks by byte ranges; set
+    ``multi_line`` only for files whose quoted fields hold line breaks,
+    since each such file must then be read whole by one task.
     """
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
