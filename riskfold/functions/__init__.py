@@ -8,7 +8,6 @@ from riskfold.functions.expressions import (
     floor_at_zero,
     nan_to_null,
     parse_number,
-    span,
     zero_if_null,
 )
 
@@ -20,6 +19,5 @@ __all__ = [
     "floor_at_zero",
     "nan_to_null",
     "parse_number",
-    "span",
     "zero_if_null",
 ]

@@ -66,8 +66,3 @@ def parse_number(text: str | Column) -> Column:
     return F.when(
         t.rlike(NUMERIC_TEXT), F.regexp_extract(t, NUMERIC_TEXT, 1).cast("double")
     )
-
-
-def span(c: str | Column) -> Column:
-    """max - min of a column inside an aggregation; 0 for no values."""
-    return zero_if_null(F.max(col(c)) - F.min(col(c)))

@@ -23,20 +23,23 @@ def required_columns_check(spark: SparkSession, tables: Mapping[str, DataFrame])
     )
 
 
-def split_null_keys(df: DataFrame, key: str = "SK_ID_CURR") -> tuple[DataFrame, DataFrame]:
-    """(kept, quarantined): rows with a key, and rows without one, unchanged."""
-    return df.where(F.col(key).isNotNull()), df.where(F.col(key).isNull())
+def quarantine_null_keys(df: DataFrame, path: str, table_name: str, key: str = "SK_ID_CURR") -> DataFrame:
+    """Write ``df`` once, split by whether ``key`` is null, and count both parts.
 
-
-def null_key_counts(df: DataFrame, table_name: str, key: str = "SK_ID_CURR") -> DataFrame:
-    """Kept and quarantined row counts in one pass."""
-    return df.agg(
-        F.sum(F.when(F.col(key).isNotNull(), 1).otherwise(0)).alias("kept"),
-        F.sum(F.when(F.col(key).isNull(), 1).otherwise(0)).alias("quarantined"),
+    Rows with a key land under ``<path>/quarantined=false`` and rows without
+    one, unchanged, under ``<path>/quarantined=true``; one scan writes both.
+    The counts are read back from what was written.
+    """
+    df.withColumn("quarantined", F.col(key).isNull()).write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    held = F.col("quarantined").cast("string") == F.lit("true")
+    return written.agg(
+        F.sum(F.when(held, 0).otherwise(1)).alias("k"),
+        F.sum(F.when(held, 1).otherwise(0)).alias("q"),
     ).select(
         F.lit(table_name).alias("table_name"),
-        F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept_rows"),
-        F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined_rows"),
+        F.coalesce("k", F.lit(0)).cast("bigint").alias("kept_rows"),
+        F.coalesce("q", F.lit(0)).cast("bigint").alias("quarantined_rows"),
     )
 
 

@@ -159,28 +159,14 @@ def required_columns_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def null_key_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split history rows without a client key into a quarantine table.
 
-    Each table is written once, partitioned by ``quarantined`` (kept rows
-    under ``quarantined=false``, unchanged rows without a key under
-    ``quarantined=true``); counts are read back from what was written.
+    Each history table is written once under ``<out_dir>/<table>``, kept
+    rows under ``quarantined=false`` and unchanged rows without a key under
+    ``quarantined=true``, and the kept and quarantined counts are reported.
     """
     base = out_dir or output_dir(spark, "null_key_quarantine")
-    parts = []
-    for t in CLIENT_HISTORY_TABLES:
-        path = f"{base}/{t}"
-        df = read_raw(spark, source_dir, t)
-        write_table(df.withColumn("quarantined", F.col("SK_ID_CURR").isNull()), path, ["quarantined"])
-        written = spark.read.parquet(path)
-        held = F.col("quarantined").cast("string") == F.lit("true")
-        parts.append(
-            written.agg(
-                F.sum(F.when(held, 0).otherwise(1)).alias("k"),
-                F.sum(F.when(held, 1).otherwise(0)).alias("q"),
-            ).select(
-                F.lit(t).alias("table_name"),
-                F.coalesce("k", F.lit(0)).cast("bigint").alias("kept_rows"),
-                F.coalesce("q", F.lit(0)).cast("bigint").alias("quarantined_rows"),
-            )
-        )
+    parts = [
+        quality.quarantine_null_keys(read_raw(spark, source_dir, t), f"{base}/{t}", t) for t in CLIENT_HISTORY_TABLES
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -3,7 +3,6 @@ batch refreshes, checked against the batch builders on the same rows."""
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from riskfold.operators.bureau import bureau_client_features, bureau_loan_frame
