@@ -33,7 +33,7 @@ BUILDERS = {
     "bureau_balance": (bureau_balance_features, "bureau_balance", 3),
     "previous_application": (previous_application_features, "previous_application", 8),
     "pos_cash_balance": (pos_cash_features, "pos_cash_balance", 6),
-    # The contract's SK_ID_PREV is required but unused, so the scan prunes it.
+    # SK_ID_PREV is a required input column that no feature reads, so the scan prunes it.
     "installments_payments": (installments_features, "installments_payments", 5),
 }
 
