@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.sources.sinks import write_table
 from riskfold.sources.tables import REQUIRED_COLUMNS
 
 
@@ -30,7 +31,7 @@ def quarantine_null_keys(df: DataFrame, path: str, table_name: str, key: str = "
     one, unchanged, under ``<path>/quarantined=true``; one scan writes both.
     The counts are read back from what was written.
     """
-    df.withColumn("quarantined", F.col(key).isNull()).write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    write_table(df.withColumn("quarantined", F.col(key).isNull()), path, ["quarantined"])
     written = df.sparkSession.read.parquet(path)
     held = F.col("quarantined").cast("string") == F.lit("true")
     return written.agg(

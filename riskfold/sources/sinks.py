@@ -50,7 +50,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     A rerun replaces the table; a run stopped midway leaves no success
     marker and the next run overwrites it, so the end state is the same.
     """
-    writer = df.write.mode("overwrite")
+    # Static mode: the whole table is replaced, whatever the session default.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
