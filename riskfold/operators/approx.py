@@ -60,9 +60,13 @@ def approx_amount_quantiles(
                 F.lit(table).alias("table_name"),
                 F.lit(column).alias("column_name"),
                 F.explode(
-                    F.arrays_zip(F.array(*[F.lit(float(x)) for x in quantiles]).alias("q"), F.col("values").alias("value"))
+                    F.arrays_zip(
+                        F.array(*[F.lit(float(x)) for x in quantiles]).alias("q"), F.col("values").alias("value")
+                    )
                 ).alias("z"),
-            ).select("table_name", "column_name", F.col("z.q").alias("q"), F.col("z.value").cast("double").alias("value"))
+            ).select(
+                "table_name", "column_name", F.col("z.q").alias("q"), F.col("z.value").cast("double").alias("value")
+            )
         )
     out = parts[0]
     for p in parts[1:]:

@@ -88,7 +88,9 @@ def default_rate_by_feature_decile(
     long = matrix.select(
         F.col("TARGET"),
         F.explode(
-            F.array(*[F.struct(F.lit(f).alias("feature_name"), F.col(f).cast("double").alias("value")) for f in features])
+            F.array(
+                *[F.struct(F.lit(f).alias("feature_name"), F.col(f).cast("double").alias("value")) for f in features]
+            )
         ).alias("p"),
     ).select("p.feature_name", "p.value", "TARGET")
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))

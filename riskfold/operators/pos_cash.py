@@ -23,9 +23,20 @@ POS_CASH_FEATURE_COLUMNS = [
     "POS_HAS_DPD_FLAG",
 ]
 
+# Columns of the per-row progress signals.
+PROGRESS_COLUMNS = [
+    "SK_ID_PREV",
+    "SK_ID_CURR",
+    "MONTHS_BALANCE",
+    "CNT_INSTALMENT",
+    "CNT_INSTALMENT_FUTURE",
+    "SK_DPD",
+    "SK_DPD_DEF",
+]
+
 # The "recent" late-month ratio compares the month offset with this bound.
-# The source compares months with -365 (about 30 years); pass -12 for a
-# true last-twelve-months window.
+# The established definition compares months with -365 (about 30 years, so
+# nearly every month counts); pass -12 for a last-twelve-months window.
 RECENT_MONTHS = -365
 
 _COLUMNS = [
@@ -38,7 +49,9 @@ _COLUMNS = [
 ]
 
 
-def installment_progress(total: str | Column = "CNT_INSTALMENT", left: str | Column = "CNT_INSTALMENT_FUTURE") -> Column:
+def installment_progress(
+    total: str | Column = "CNT_INSTALMENT", left: str | Column = "CNT_INSTALMENT_FUTURE"
+) -> Column:
     """Share of the schedule repaid; 0 when undefined, not clipped."""
     total_c = nan_to_null(total)
     return div_or_zero(total_c - nan_to_null(left), total_c)
@@ -49,7 +62,7 @@ def pos_cash_row_progress(pos_cash_balance: DataFrame) -> DataFrame:
     p = typed(
         pos_cash_balance,
         "pos_cash_balance",
-        ["SK_ID_PREV", "SK_ID_CURR", "MONTHS_BALANCE", "CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "SK_DPD", "SK_DPD_DEF"],
+        PROGRESS_COLUMNS,
     )
     return p.select(
         "SK_ID_PREV",

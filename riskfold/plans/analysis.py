@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskfold.operators import approx, as_of, portfolio
 from riskfold.operators.bureau import bureau_balance_features
 from riskfold.operators.installments import installments_features, installments_row_signals
-from riskfold.operators.pos_cash import pos_cash_features, pos_cash_row_progress
+from riskfold.operators.pos_cash import PROGRESS_COLUMNS, pos_cash_features, pos_cash_row_progress
 from riskfold.operators.previous_application import (
     previous_application_features,
     previous_application_row_signals,
@@ -37,12 +37,7 @@ def previous_application_row_signals_job(spark: SparkSession, source_dir: str) -
 
 def pos_cash_row_progress_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repayment progress and lateness flags of every POS/cash month."""
-    pos = read_table(
-        spark,
-        source_dir,
-        "pos_cash_balance",
-        ["SK_ID_PREV", "SK_ID_CURR", "MONTHS_BALANCE", "CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "SK_DPD", "SK_DPD_DEF"],
-    )
+    pos = read_table(spark, source_dir, "pos_cash_balance", PROGRESS_COLUMNS)
     return pos_cash_row_progress(pos)
 
 

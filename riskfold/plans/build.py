@@ -157,5 +157,6 @@ def default_risk_scores(spark: SparkSession, source_dir: str, out_dir: str | Non
         "holdout_negatives": result.holdout_negatives,
     }
     log.info("default risk model hold-out: %s", metrics)
-    write_table(spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1), os.path.join(base, "metrics"))
+    metrics_row = spark.createDataFrame([(json.dumps(metrics),)], "value string")
+    write_table(metrics_row.coalesce(1), os.path.join(base, "metrics"))
     return scores

@@ -107,7 +107,9 @@ def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.numeric_profile(_sources(spark, source_dir, GROWING_TABLES))
 
 
-def narrow_types(spark: SparkSession, source_dir: str, table: str = "bureau_balance", out_dir: str | None = None) -> DataFrame:
+def narrow_types(
+    spark: SparkSession, source_dir: str, table: str = "bureau_balance", out_dir: str | None = None
+) -> DataFrame:
     """Rewrite a table with integer columns narrowed to their ranges."""
     narrowed = profile.narrow_types(read_raw(spark, source_dir, table))
     path = out_dir or output_dir(spark, f"{table}_narrowed")

@@ -16,7 +16,9 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "riskfold", conf: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "riskfold", conf: dict[str, str] | None = None
+) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -65,9 +65,12 @@ def read_arriving(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 @dataclass
 class StreamPaths:
-    """Where a streaming job keeps its checkpoint and stored tables."""
+    """Where a streaming job keeps its checkpoint and stored tables, and how
+    many key buckets its stored tables use (fixed when a table is created;
+    size it so one bucket holds a few hundred MB at full scale)."""
 
     root: str
+    buckets: int = store.DEFAULT_BUCKETS
 
     @property
     def checkpoint(self) -> str:
@@ -112,7 +115,7 @@ def bureau_balance_features_stream(
     out = paths.table("bureau_balance_features")
 
     def sink(batch: DataFrame, _epoch: int) -> None:
-        store.upsert(bureau_balance_finalize(batch), out, ["SK_ID_BUREAU"])
+        store.upsert(bureau_balance_finalize(batch), out, ["SK_ID_BUREAU"], buckets=paths.buckets)
 
     run_until_caught_up(agg, sink, paths.checkpoint, "bureau_balance_features")
     return store.read_store(spark, out)
@@ -129,7 +132,7 @@ def pos_cash_features_stream(
     out = paths.table("pos_cash_features")
 
     def sink(batch: DataFrame, _epoch: int) -> None:
-        store.upsert(pos_cash_finalize(batch), out, ["SK_ID_CURR"])
+        store.upsert(pos_cash_finalize(batch), out, ["SK_ID_CURR"], buckets=paths.buckets)
 
     run_until_caught_up(agg, sink, paths.checkpoint, "pos_cash_features")
     return store.read_store(spark, out)
@@ -143,7 +146,7 @@ def installments_features_stream(
     out = paths.table("installments_features")
 
     def sink(batch: DataFrame, _epoch: int) -> None:
-        store.upsert(batch, out, ["SK_ID_CURR"])
+        store.upsert(batch, out, ["SK_ID_CURR"], buckets=paths.buckets)
 
     run_until_caught_up(agg, sink, paths.checkpoint, "installments_features")
     return store.read_store(spark, out)
@@ -164,10 +167,12 @@ def _partials_then_clients(
     out = paths.table(name)
 
     def sink(batch: DataFrame, _epoch: int) -> None:
-        store.upsert(batch, partials_path, ["SK_ID_CURR", partial_key], bucket_key="SK_ID_CURR")
+        store.upsert(
+            batch, partials_path, ["SK_ID_CURR", partial_key], bucket_key="SK_ID_CURR", buckets=paths.buckets
+        )
         touched = batch.select("SK_ID_CURR").distinct()
-        partials = store.rows_for_keys(spark, partials_path, touched, "SK_ID_CURR")
-        store.upsert(to_features(partials), out, ["SK_ID_CURR"])
+        partials = store.rows_for_keys(spark, partials_path, touched, "SK_ID_CURR", paths.buckets)
+        store.upsert(to_features(partials), out, ["SK_ID_CURR"], buckets=paths.buckets)
 
     run_until_caught_up(partial_stream, sink, paths.checkpoint, name)
     return store.read_store(spark, out)
@@ -178,10 +183,15 @@ def bureau_features_stream(
 ) -> DataFrame:
     rows = read_arriving(spark, source, "bureau", files_per_batch).where(F.col("SK_ID_CURR").isNotNull())
     rows = rows.withColumns(
-        {c: F.nanvl(c, F.lit(None).cast("double")) for c in ("AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_MAX_OVERDUE")}
+        {
+            c: F.nanvl(c, F.lit(None).cast("double"))
+            for c in ("AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_MAX_OVERDUE")
+        }
     )
     partial = rows.groupBy("SK_ID_CURR", "SK_ID_BUREAU").agg(*bureau_loan_aggregates())
-    return _partials_then_clients(spark, partial, paths, "SK_ID_BUREAU", bureau_features_from_partials, "bureau_features")
+    return _partials_then_clients(
+        spark, partial, paths, "SK_ID_BUREAU", bureau_features_from_partials, "bureau_features"
+    )
 
 
 def previous_application_features_stream(
@@ -253,12 +263,22 @@ def bureau_client_features_stream(
     def sink(batch: DataFrame, _epoch: int) -> None:
         batch = batch.persist()
         try:
-            loan_rows = batch.where(F.col(_KIND) == "m").select("SK_ID_BUREAU", "n", "m_min", "m_max", "level_max", "n_pos")
-            bureau_rows = batch.where(F.col(_KIND) == "b").select("SK_ID_CURR", "SK_ID_BUREAU", "rows", "days_credit_max")
+            loan_rows = batch.where(F.col(_KIND) == "m").select(
+                "SK_ID_BUREAU", "n", "m_min", "m_max", "level_max", "n_pos"
+            )
+            bureau_rows = batch.where(F.col(_KIND) == "b").select(
+                "SK_ID_CURR", "SK_ID_BUREAU", "rows", "days_credit_max"
+            )
             if not loan_rows.isEmpty():
-                store.upsert(bureau_balance_finalize(loan_rows), loans_path, ["SK_ID_BUREAU"])
+                store.upsert(bureau_balance_finalize(loan_rows), loans_path, ["SK_ID_BUREAU"], buckets=paths.buckets)
             if not bureau_rows.isEmpty():
-                store.upsert(bureau_rows, partials_path, ["SK_ID_CURR", "SK_ID_BUREAU"], bucket_key="SK_ID_CURR")
+                store.upsert(
+                    bureau_rows,
+                    partials_path,
+                    ["SK_ID_CURR", "SK_ID_BUREAU"],
+                    bucket_key="SK_ID_CURR",
+                    buckets=paths.buckets,
+                )
                 # Loan -> owning client, laid out by loan, to find the owners of
                 # loans whose months arrive later without scanning all clients.
                 store.upsert(
@@ -266,13 +286,17 @@ def bureau_client_features_stream(
                     owners_path,
                     ["SK_ID_BUREAU", "SK_ID_CURR"],
                     bucket_key="SK_ID_BUREAU",
+                    buckets=paths.buckets,
                 )
             if not store.table_exists(spark, owners_path):
                 return
-            owners = store.rows_for_keys(spark, owners_path, loan_rows.select("SK_ID_BUREAU"), "SK_ID_BUREAU")
+            owners = store.rows_for_keys(
+                spark, owners_path, loan_rows.select("SK_ID_BUREAU"), "SK_ID_BUREAU", paths.buckets
+            )
             touched = bureau_rows.select("SK_ID_CURR").unionByName(owners.select("SK_ID_CURR")).distinct()
-            client_rows = store.rows_for_keys(spark, partials_path, touched, "SK_ID_CURR")
-            store.upsert(client_features_from_loan_rows(spark, client_rows, loans_path), out, ["SK_ID_CURR"])
+            client_rows = store.rows_for_keys(spark, partials_path, touched, "SK_ID_CURR", paths.buckets)
+            refreshed = client_features_from_loan_rows(spark, client_rows, loans_path)
+            store.upsert(refreshed, out, ["SK_ID_CURR"], buckets=paths.buckets)
         finally:
             batch.unpersist()
 

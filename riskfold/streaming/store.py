@@ -106,7 +106,9 @@ def write_store(df: DataFrame, path: str, bucket_key: str, buckets: int = DEFAUL
     )
 
 
-def rows_for_keys(spark: SparkSession, path: str, keys: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def rows_for_keys(
+    spark: SparkSession, path: str, keys: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Stored rows whose ``key`` appears in ``keys``, reading only the
     buckets those keys fall into."""
     touched = [r[0] for r in keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
