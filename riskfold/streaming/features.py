@@ -98,7 +98,21 @@ def run_until_caught_up(
     spark = stream.sparkSession
     if spark.conf.get(STATE_STORE_CONF, None) is None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
-    writer = stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+
+    def persisted_sink(batch: DataFrame, epoch: int) -> None:
+        # Sinks read the micro-batch several times; keep it instead of
+        # re-running the micro-batch plan for each read.
+        batch = batch.persist()
+        try:
+            sink(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(persisted_sink)
+        .option("checkpointLocation", checkpoint)
+    )
     if name:
         writer = writer.queryName(name)
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -261,44 +275,40 @@ def bureau_client_features_stream(
     out = paths.table("bureau_client_features")
 
     def sink(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            loan_rows = batch.where(F.col(_KIND) == "m").select(
-                "SK_ID_BUREAU", "n", "m_min", "m_max", "level_max", "n_pos"
-            )
-            bureau_rows = batch.where(F.col(_KIND) == "b").select(
-                "SK_ID_CURR", "SK_ID_BUREAU", "rows", "days_credit_max"
+        loan_rows = batch.where(F.col(_KIND) == "m").select(
+            "SK_ID_BUREAU", "n", "m_min", "m_max", "level_max", "n_pos"
+        )
+        bureau_rows = batch.where(F.col(_KIND) == "b").select(
+            "SK_ID_CURR", "SK_ID_BUREAU", "rows", "days_credit_max"
+        )
+        if not loan_rows.isEmpty():
+            store.upsert(bureau_balance_finalize(loan_rows), loans_path, ["SK_ID_BUREAU"], buckets=paths.buckets)
+        if not bureau_rows.isEmpty():
+            store.upsert(
+                bureau_rows,
+                partials_path,
+                ["SK_ID_CURR", "SK_ID_BUREAU"],
+                bucket_key="SK_ID_CURR",
+                buckets=paths.buckets,
             )
-            if not loan_rows.isEmpty():
-                store.upsert(bureau_balance_finalize(loan_rows), loans_path, ["SK_ID_BUREAU"], buckets=paths.buckets)
-            if not bureau_rows.isEmpty():
-                store.upsert(
-                    bureau_rows,
-                    partials_path,
-                    ["SK_ID_CURR", "SK_ID_BUREAU"],
-                    bucket_key="SK_ID_CURR",
-                    buckets=paths.buckets,
-                )
-                # Loan -> owning client, laid out by loan, to find the owners of
-                # loans whose months arrive later without scanning all clients.
-                store.upsert(
-                    bureau_rows.select("SK_ID_BUREAU", "SK_ID_CURR"),
-                    owners_path,
-                    ["SK_ID_BUREAU", "SK_ID_CURR"],
-                    bucket_key="SK_ID_BUREAU",
-                    buckets=paths.buckets,
-                )
-            if not store.table_exists(spark, owners_path):
-                return
-            owners = store.rows_for_keys(
-                spark, owners_path, loan_rows.select("SK_ID_BUREAU"), "SK_ID_BUREAU", paths.buckets
+            # Loan -> owning client, laid out by loan, to find the owners of
+            # loans whose months arrive later without scanning all clients.
+            store.upsert(
+                bureau_rows.select("SK_ID_BUREAU", "SK_ID_CURR"),
+                owners_path,
+                ["SK_ID_BUREAU", "SK_ID_CURR"],
+                bucket_key="SK_ID_BUREAU",
+                buckets=paths.buckets,
             )
-            touched = bureau_rows.select("SK_ID_CURR").unionByName(owners.select("SK_ID_CURR")).distinct()
-            client_rows = store.rows_for_keys(spark, partials_path, touched, "SK_ID_CURR", paths.buckets)
-            refreshed = client_features_from_loan_rows(spark, client_rows, loans_path)
-            store.upsert(refreshed, out, ["SK_ID_CURR"], buckets=paths.buckets)
-        finally:
-            batch.unpersist()
+        if not store.table_exists(spark, owners_path):
+            return
+        owners = store.rows_for_keys(
+            spark, owners_path, loan_rows.select("SK_ID_BUREAU"), "SK_ID_BUREAU", paths.buckets
+        )
+        touched = bureau_rows.select("SK_ID_CURR").unionByName(owners.select("SK_ID_CURR")).distinct()
+        client_rows = store.rows_for_keys(spark, partials_path, touched, "SK_ID_CURR", paths.buckets)
+        refreshed = client_features_from_loan_rows(spark, client_rows, loans_path)
+        store.upsert(refreshed, out, ["SK_ID_CURR"], buckets=paths.buckets)
 
     run_until_caught_up(agg, sink, paths.checkpoint, "bureau_client_features")
     return store.read_store(spark, out)
