@@ -30,9 +30,7 @@ def append_history(rows: DataFrame, path: str, key: str, batch_id: str, buckets:
     """Store ``rows`` as batch ``batch_id`` of a history table; writing the
     same batch again replaces its files."""
     (
-        rows.withColumn(store.BUCKET, bucket_of(key, buckets))
-        .withColumn(BATCH, F.lit(batch_id))
-        .repartition(store.BUCKET)
+        store.by_bucket(rows.withColumn(store.BUCKET, bucket_of(key, buckets)).withColumn(BATCH, F.lit(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(store.BUCKET, BATCH)

@@ -44,6 +44,16 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def by_bucket(df: DataFrame) -> DataFrame:
+    """Group rows of one bucket into few write tasks (few files per bucket).
+
+    A rebalance lets adaptive execution split a bucket that is much larger
+    than the others (a client holding a large share of rows) across several
+    tasks and merge small ones, unlike a plain hash repartition.
+    """
+    return df.hint("rebalance", BUCKET)
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored table without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
@@ -79,10 +89,9 @@ def upsert(
         else:
             merged = new_rows
         # Stage first: the target cannot be overwritten while it is being read.
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         (
-            spark.read.parquet(staging)
-            .repartition(BUCKET)
+            by_bucket(spark.read.parquet(staging))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -97,8 +106,7 @@ def upsert(
 def write_store(df: DataFrame, path: str, bucket_key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write a whole table in the bucketed layout, replacing what was there."""
     (
-        df.withColumn(BUCKET, bucket_of(bucket_key, buckets))
-        .repartition(BUCKET)
+        by_bucket(df.withColumn(BUCKET, bucket_of(bucket_key, buckets)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(BUCKET)
