@@ -66,12 +66,8 @@ def feature_means_by_class(matrix: DataFrame, features: Sequence[str] = FEATURE_
     return wide.select("TARGET", pairs.alias("p")).select("TARGET", "p.*")
 
 
-# Range partitions used to rank values without gathering them in one task.
-RANK_PARTITIONS = 64
-
-
 def default_rate_by_feature_decile(
-    matrix: DataFrame, features: Sequence[str], buckets: int = 10, partitions: int = RANK_PARTITIONS
+    matrix: DataFrame, features: Sequence[str], buckets: int = 10, partitions: int | None = None
 ) -> DataFrame:
     """Default rate across rank buckets of each listed feature.
 
@@ -82,9 +78,12 @@ def default_rate_by_feature_decile(
     partition's total is turned into an offset with a window over the small
     table of partition totals, and a window within each range partition
     adds the local prefix.  No task ever holds more than one range
-    partition's distinct values.
+    partition's distinct values.  ``partitions`` defaults to the session's
+    shuffle partition count, so the split grows with the cluster setting.
     """
     spark = matrix.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     long = matrix.select(
         F.col("TARGET"),
         F.explode(
