@@ -310,30 +310,32 @@ def bureau_client_features(
 def bureau_client_features_from_parts(
     bureau: DataFrame,
     loan_features: DataFrame,
-    client_features: DataFrame,
     recent_column: str = RECENT_DPD_COLUMN,
     recent_bound: int = RECENT_DPD_BOUND,
     weight: str | None = None,
+    days_column: str = "DAYS_CREDIT",
 ) -> DataFrame:
     """The same 17 client features as ``bureau_client_features`` over the
-    loan frame, planned so that no row-level join runs on the client key.
+    loan frame, planned with no join on the client key at all.
 
-    Loan features are joined to bureau rows on the loan key, the rows are
-    aggregated per client (partial aggregation collapses a client with very
-    many loans before the shuffle), and only then is the one-row-per-client
-    bureau feature table joined on the client key.  The client-level
-    columns of the frame are constant per client, so their max, min and the
-    recent-delinquency flag follow from that single joined value.
+    Loan features are joined to bureau rows on the loan key and the rows
+    are aggregated per client (partial aggregation collapses a client with
+    very many loans before the shuffle).  The frame's client-level columns
+    come from the client's bureau feature row, whose only column used here
+    is the newest credit day: that is the maximum of ``days_column`` over
+    the same rows, so it is computed in the same aggregate (0 when the
+    client has no credit day), together with the recent-delinquency flag.
 
     With ``weight``, each input row stands for that many identical bureau
     rows (for example per (client, loan) row counts kept by a stream), and
-    counts, sums and means are weighted accordingly.
+    counts, sums and means are weighted accordingly; ``days_column`` then
+    names the per-row newest credit day.
     """
     if weight is None:
-        keys = typed(bureau, "bureau", ["SK_ID_CURR", "SK_ID_BUREAU"]).withColumn("_w", F.lit(1))
+        keys = typed(bureau, "bureau", ["SK_ID_CURR", "SK_ID_BUREAU", days_column]).withColumn("_w", F.lit(1))
     else:
-        keys = bureau.select("SK_ID_CURR", "SK_ID_BUREAU", F.col(weight).alias("_w"))
-    keys = keys.where(F.col("SK_ID_CURR").isNotNull())
+        keys = bureau.select("SK_ID_CURR", "SK_ID_BUREAU", days_column, F.col(weight).alias("_w"))
+    keys = keys.where(F.col("SK_ID_CURR").isNotNull()).withColumnRenamed(days_column, "_days")
     frame = keys.join(loan_features.select("SK_ID_BUREAU", *BUREAU_BALANCE_FEATURE_COLUMNS), "SK_ID_BUREAU", "left")
     client_level = recent_column in BUREAU_FEATURE_COLUMNS
     w = F.col("_w")
@@ -365,16 +367,15 @@ def bureau_client_features_from_parts(
             "BUREAU_BALANCE_DPD_RATIO_WEIGHTED_MEAN"
         ),
         F.max(flag(recent_row)).alias("_recent_row"),
+        zero_if_null(F.max("_days")).alias("_newest"),
     )
-    newest = client_features.select("SK_ID_CURR", F.col("BUREAU_DAYS_CREDIT_MOST_RECENT").alias("_newest"))
-    joined = g.join(newest, "SK_ID_CURR", "left")
     if client_level:
         if recent_column != "BUREAU_DAYS_CREDIT_MOST_RECENT":
             raise ValueError(f"unsupported client-level recent column {recent_column}")
         has_recent = flag((F.col("_newest") >= F.lit(recent_bound)) & (F.col("_recent_row") == 1))
     else:
         has_recent = F.col("_recent_row")
-    return joined.select(
+    return g.select(
         "SK_ID_CURR",
         "SK_ID_BUREAU_COUNT",
         "BUREAU_BALANCE_DPD_MAX_MAX",

@@ -83,9 +83,7 @@ def credit_feature_build(spark: SparkSession, source_dir: str, out_dir: str | No
     with ThreadPoolExecutor(max_workers=len(independent)) as pool:
         futures = {name: pool.submit(lambda n=name: write_and_read(independent[n](), path(n))) for name in independent}
         written: dict[str, DataFrame] = {name: f.result() for name, f in futures.items()}
-    client_bureau = bureau_client_features_from_parts(
-        src["bureau"], written["bureau_balance_features"], written["bureau_features"]
-    )
+    client_bureau = bureau_client_features_from_parts(src["bureau"], written["bureau_balance_features"])
     written["bureau_client_features"] = write_and_read(client_bureau, path("bureau_client_features"))
     app = read_table(spark, source_dir, "application", ["SK_ID_CURR", "TARGET"])
     written["feature_matrix"] = write_and_read(matrix_ops.feature_matrix(app, written), path("feature_matrix"))
@@ -111,7 +109,7 @@ def client_feature_plans(spark: SparkSession, source_dir: str) -> dict[str, Data
     return {
         "bureau_features": client_bureau,
         "bureau_client_features": bureau_client_features_from_parts(
-            bureau, bureau_balance_features(t("bureau_balance_features")), client_bureau
+            bureau, bureau_balance_features(t("bureau_balance_features"))
         ),
         "previous_application_features": previous_application_features(t("previous_application_features")),
         "pos_cash_features": pos_cash_features(t("pos_cash_features")),

@@ -59,10 +59,10 @@ def client_bureau_features_from_sources(
     spark: SparkSession, source_dir: str, recent_column: str = "BUREAU_DAYS_CREDIT_MOST_RECENT", recent_bound: int = -3
 ) -> DataFrame:
     """17 client-level bureau features over the loan frame of the sources,
-    planned without a row-level join on the client key."""
-    bureau = _read_for(spark, source_dir, "bureau_features")
+    planned without a join on the client key."""
+    bureau = read_table(spark, source_dir, "bureau", ["SK_ID_CURR", "SK_ID_BUREAU", "DAYS_CREDIT"])
     loans = bureau_balance_features(_read_for(spark, source_dir, "bureau_balance_features"))
-    return bureau_client_features_from_parts(bureau, loans, bureau_features(bureau), recent_column, recent_bound)
+    return bureau_client_features_from_parts(bureau, loans, recent_column, recent_bound)
 
 
 def build_bureau_client_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

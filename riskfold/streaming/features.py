@@ -320,9 +320,6 @@ def client_features_from_loan_rows(spark: SparkSession, client_rows: DataFrame,
     features.  Each partial row stands for ``rows`` identical bureau rows,
     so the aggregation weights it by that count instead of re-expanding it.
     """
-    newest = client_rows.groupBy("SK_ID_CURR").agg(
-        F.coalesce(F.max("days_credit_max"), F.lit(0)).alias("BUREAU_DAYS_CREDIT_MOST_RECENT")
-    )
     if store.table_exists(spark, loans_path):
         loans = store.read_store(spark, loans_path)
     else:
@@ -331,4 +328,4 @@ def client_features_from_loan_rows(spark: SparkSession, client_rows: DataFrame,
                 [], "SK_ID_BUREAU bigint, n bigint, m_min bigint, m_max bigint, level_max double, n_pos bigint"
             )
         )
-    return bureau_client_features_from_parts(client_rows, loans, newest, weight="rows")
+    return bureau_client_features_from_parts(client_rows, loans, weight="rows", days_column="days_credit_max")

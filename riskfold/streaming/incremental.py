@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from riskfold.operators.bureau import (
     bureau_balance_features,
     bureau_client_features_from_parts,
-    bureau_features,
 )
 from riskfold.operators.installments import installments_features
 from riskfold.sources.sinks import bucket_of
@@ -85,6 +84,6 @@ def refresh_bureau_client_features(
     client_bureau = bureau.join(owners, "SK_ID_CURR", "left_semi")
     client_loans = client_bureau.select("SK_ID_BUREAU").distinct()
     loan_features = store.rows_for_keys(spark, loans_path, client_loans, "SK_ID_BUREAU")
-    refreshed = bureau_client_features_from_parts(client_bureau, loan_features, bureau_features(client_bureau))
+    refreshed = bureau_client_features_from_parts(client_bureau, loan_features)
     store.upsert(refreshed, clients_path, ["SK_ID_CURR"])
     return store.read_store(spark, clients_path)

@@ -304,9 +304,7 @@ def test_client_features_without_row_join_equal_loan_frame_path(spark, bureau, b
     odd = os.path.join(data_root, "odd")
     for b, bb in ((bureau, balance), (read_table(spark, odd, "bureau"), read_table(spark, odd, "bureau_balance"))):
         reference = bureau_client_features(bureau_loan_frame(b, bureau_balance=bb), recent_column, -3)
-        planned = bureau_client_features_from_parts(
-            b, bureau_balance_features(bb), bureau_features(b), recent_column, -3
-        )
+        planned = bureau_client_features_from_parts(b, bureau_balance_features(bb), recent_column, -3)
         assert planned.columns == reference.columns
         assert dict(planned.dtypes) == dict(reference.dtypes)
         assert_rows_close(rows_of(planned, "SK_ID_CURR"), rows_of(reference, "SK_ID_CURR"))

@@ -51,15 +51,15 @@ def test_single_table_builders_plan(spark, sample, table):
         assert "IsNotNull(SK_ID_CURR)" in plan
 
 
-def test_client_bureau_features_join_only_per_client(spark, sample):
+def test_client_bureau_features_join_only_on_loans(spark, sample):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         bureau = read_table(spark, sample, "bureau")
         balance = read_table(spark, sample, "bureau_balance")
-        df = bureau_client_features_from_parts(bureau, bureau_balance_features(balance), bureau_features(bureau))
+        df = bureau_client_features_from_parts(bureau, bureau_balance_features(balance))
         plan = _plan(df)
         assert "Python" not in plan
-        # Two joins: rows to loan features on the loan key, then per-client aggregates on the client key.
-        assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 2
+        # One join, on the loan key; nothing joins on the client key.
+        assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
