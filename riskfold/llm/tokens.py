@@ -114,18 +114,37 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each span of ``values`` (1 or more each), the same wherever it stands.
+
+    Polynomials from prefix sums modulo 2**64, moved to a common exponent.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(values)), out=total[1:])
+    return mix((total[ends] - total[starts]) * _power(pow(_BASE, -1, 1 << 64), len(values) + 1)[starts])
+
+
 def words(column: pa.Array, table: np.ndarray = WORDS) -> Words:
     data, offsets = text_bytes(column)
     folded = table[data]
     starts, ends = spans(folded > 0, offsets)
-    if len(starts):
-        # Polynomial hashes from prefix sums modulo 2**64, moved to a common exponent.
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(folded * _power(_BASE, len(data)), out=total[1:])
-        hashes = mix((total[ends] - total[starts]) * _power(pow(_BASE, -1, 1 << 64), len(data))[starts])
-    else:
-        hashes = np.zeros(0, np.uint64)
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    return Words(span_hashes(folded, starts, ends), starts, ends, np.searchsorted(starts, offsets))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    return words(pa.array([text])).hashes
+
+
+def phrase_places(found: Words, phrase: np.ndarray) -> np.ndarray:
+    """Indexes of the words at which ``phrase`` begins and stands whole within one text."""
+    at = np.flatnonzero(found.hashes == phrase[0])
+    stop = found.first[1:][np.searchsorted(found.first, at, "right") - 1]
+    at = at[at + len(phrase) <= stop]
+    for k in range(1, len(phrase)):
+        at = at[found.hashes[at + k] == phrase[k]]
+    return at
 
 
 def ngrams(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
