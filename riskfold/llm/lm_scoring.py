@@ -25,7 +25,7 @@ from riskfold.llm import tokens
 GROUPS = 32  # the vocabulary has GROUPS * GROUPS entries
 WIDTH = 16
 RADIUS = 2
-BATCH = 2048
+BATCH = 1024
 
 
 class Vocabulary:
@@ -158,7 +158,7 @@ def _trained(texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray, turn:
     return rows.drop(columns="row").to_numpy(np.float32) if len(rows) else start
 
 
-def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rounds: int = 2, share: int = 8, rate: float = 0.5) -> DataFrame:
+def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rounds: int = 2, share: int = 16, rate: float = 5.0) -> DataFrame:
     """One row per row of ``docs``: the id, ``n_words``, ``log_likelihood`` and ``mean_log_likelihood``.
 
     The model is trained on ``docs`` itself in ``rounds`` rounds, each of which masks
