@@ -105,17 +105,52 @@ def matching_spans(a: np.ndarray, b: np.ndarray, n: int, length: int, threshold:
     return [x for x in found if x]
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, n: int, length: int, threshold: float) -> DataFrame:
+def _near_marks(values: np.ndarray, marks: np.ndarray, width: int) -> np.ndarray:
+    """The n-grams within ``width`` of a mark, each as 32 bits of its hash and 32 of its position."""
+    change = np.zeros(len(values) + 1, np.int64)
+    at = np.flatnonzero(np.isin(values, marks))
+    np.add.at(change, np.maximum(at - width, 0), 1)
+    np.add.at(change, np.minimum(at + width + 1, len(values)), -1)
+    near = np.flatnonzero(np.cumsum(change[:-1]) > 0).astype(np.uint64)
+    return (values[near.astype(np.int64)] >> np.uint64(32)) << np.uint64(32) | near
+
+
+def _in_place(packed: bytes, filler: int) -> np.ndarray:
+    """Undoes :func:`_near_marks`: hashes at their positions, with ``filler`` between them."""
+    rows = np.frombuffer(packed, np.uint64)
+    out = np.full(int(rows[-1] & np.uint64(0xFFFFFFFF)) + 1 if len(rows) else 0, filler, np.uint64)
+    out[(rows & np.uint64(0xFFFFFFFF)).astype(np.int64)] = rows >> np.uint64(32)
+    return out
+
+
+def _surroundings(texts: DataFrame, n: int, width: int) -> DataFrame:
+    """(key, other, grams) for texts with ``wanted``, a list of (other, marks): what stands around these marks."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in tokens.slices(batches, "text"):
+            found = tokens.words(part.column("text"))
+            values, _, offsets = tokens.ngrams(found.hashes, found.first, n)
+            keys, others, grams = [], [], []
+            for key, wanted, low, high in zip(part.column("key").to_pylist(), part.column("wanted").to_pylist(), offsets[:-1], offsets[1:], strict=True):
+                for one in wanted:
+                    keys.append(key)
+                    others.append(one["other"])
+                    grams.append(_near_marks(values[low:high], np.array(one["marks"], np.int64).view(np.uint64), width).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(others, pa.int64()), pa.array(grams, pa.binary())], names=["key", "other", "grams"])
+
+    return texts.mapInArrow(cut, "key long, other long, grams binary")
+
+
+def _verified(pairs: DataFrame, n: int, length: int, threshold: float) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, other, a, b in zip(*(batch.column(c).to_pylist() for c in ("key", "other", "grams", "other_grams")), strict=True):
-                rows += [(key, other, *span) for span in matching_spans(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), n, length, threshold)]
+                spans = matching_spans(_in_place(a, 1 << 32), _in_place(b, 1 << 33), n, length, threshold)
+                rows += [(key, other, *span) for span in spans]
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "other", "start", "end", "other_start", "other_end"])
 
-    joined = pairs.join(grams, "key").join(grams.select(F.col("key").alias("other"), F.col("grams").alias("other_grams")), "other")
-    return joined.mapInArrow(compare, "key long, other long, start long, end long, other_start long, other_end long")
+    return pairs.mapInArrow(compare, "key long, other long, start long, end long, other_start long, other_end long")
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = 5, length: int = 50, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
@@ -132,17 +167,15 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     places = marks.select("key", F.explode("marks").alias("mark"))
     leaders = places.groupBy("mark").agg(F.min("key").alias("other"), F.max("key").alias("most")).where("other < most").drop("most")
-    pairs = written(places.join(leaders, "mark").where("key <> other").select("key", "other").distinct(), "pairs")
-    wanted = with_size_check(written(pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct(), "wanted"))
-
-    def grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in tokens.slices(batches, "text"):
-            found = tokens.words(part.column("text"))
-            values, _, offsets = tokens.ngrams(found.hashes, found.first, n)
-            yield pa.RecordBatch.from_arrays([part.column("key"), tokens.binary_column(values, offsets)], names=["key", "grams"])
-
-    texts = docs.join(wanted, "key", "left_semi").select("key", "text").mapInArrow(grams, "key long, grams binary")
-    matches = written(_verified(pairs, written(texts.dropDuplicates(["key"]), "grams"), n, length, threshold), "matches")
+    shared = places.join(leaders, "mark").where("key <> other").groupBy("key", "other").agg(F.collect_set("mark").alias("marks"))
+    shared = written(shared, "shared")
+    # A text asks for its surroundings of each partner's marks; a partner gives those of all its marks once.
+    asking = shared.groupBy("key").agg(F.collect_list(F.struct("other", "marks")).alias("wanted"))
+    giving = shared.select(F.col("other").alias("key"), F.explode("marks").alias("mark")).distinct().groupBy("key").agg(F.array(F.struct(F.lit(None).cast("long").alias("other"), F.collect_list("mark").alias("marks"))).alias("wanted"))
+    known = with_size_check(written(shared.select(F.explode(F.array("key", "other")).alias("key")).distinct(), "known"))
+    texts = written(docs.select("key", "text").join(known, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "repeating")
+    ours, theirs = (_surroundings(texts.join(x, "key"), n, length) for x in (asking, giving))
+    matches = written(_verified(ours.join(theirs.select(F.col("key").alias("other"), F.col("grams").alias("other_grams")), "other"), n, length, threshold), "matches")
 
     copies = marks.groupBy("key").agg(F.count("*").alias("copies"), F.first("n_words").alias("end")).where("copies > 1")
     spans = matches.select("key", "start", "end").union(matches.select("other", "other_start", "other_end")).union(copies.select("key", F.lit(0).cast("long"), "end")).distinct()
