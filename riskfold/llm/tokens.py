@@ -171,9 +171,9 @@ def sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def permutations(count: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Masks and odd factors of ``count`` 32-bit hash permutations."""
-    random = np.random.default_rng(seed)
-    return random.integers(0, 1 << 32, count, np.uint32), random.integers(0, 1 << 31, count, np.uint32) * np.uint32(2) + np.uint32(1)
+    """Masks and odd factors of ``count`` 32-bit hash permutations; a smaller count gives the first of them."""
+    drawn = np.random.default_rng(seed).integers(0, 1 << 32, (count, 2), np.uint64).astype(np.uint32)
+    return drawn[:, 0], drawn[:, 1] | np.uint32(1)
 
 
 def permuted(values: np.ndarray, mask: np.uint32, factor: np.uint32) -> np.ndarray:
