@@ -31,12 +31,14 @@ def quarantine_null_keys(df: DataFrame, path: str, table_name: str, key: str = "
     one, unchanged, under ``<path>/quarantined=true``; one scan writes both.
     The counts are read back from what was written.
     """
-    write_table(df.withColumn("quarantined", F.col(key).isNull()), path, ["quarantined"])
-    written = df.sparkSession.read.parquet(path)
+    marked = df.withColumn("quarantined", F.col(key).isNull())
+    write_table(marked, path, ["quarantined"])
+    # The known schema also reads back an empty table, which has no files.
+    written = df.sparkSession.read.schema(marked.schema).parquet(path)
     held = F.col("quarantined").cast("string") == F.lit("true")
     return written.agg(
-        F.sum(F.when(held, 0).otherwise(1)).alias("k"),
-        F.sum(F.when(held, 1).otherwise(0)).alias("q"),
+        F.count(F.when(~held, 1)).alias("k"),
+        F.count(F.when(held, 1)).alias("q"),
     ).select(
         F.lit(table_name).alias("table_name"),
         F.coalesce("k", F.lit(0)).cast("bigint").alias("kept_rows"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Column name -> Spark SQL type, in the source files' order.
@@ -184,14 +184,26 @@ def require_builder_columns(df: DataFrame, builder: str) -> None:
     require_columns(df, needed, f"{builder} on {table}")
 
 
+def _fitted(df: DataFrame, column: str, kind: str) -> Column:
+    stored = df.schema[column].dataType.simpleString()
+    if stored == kind or kind == "string":
+        return F.col(column).cast(kind)
+    if kind == "double":
+        return F.col(column).try_cast(kind)
+    # '-12.0' and -12.0 are whole numbers; NaN isn't one.
+    number = F.col(column).try_cast("double")
+    return F.coalesce(F.col(column).try_cast(kind), F.when(~F.isnan(number), number).try_cast(kind))
+
+
 def typed(df: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Select ``columns`` (default: every declared column present) by name and
-    cast each to its declared type."""
+    cast each to its declared type.  In whole-number columns NaN, and in any
+    column text that doesn't fit the type, become null."""
     schema = SCHEMAS[table]
     if columns is None:
         columns = [c for c in schema if c in df.columns]
     require_columns(df, columns, table)
-    return df.select(*[F.col(c).cast(schema[c]).alias(c) for c in columns])
+    return df.select(*[_fitted(df, c, schema[c]).alias(c) for c in columns])
 
 
 def table_path(base_dir: str, table: str) -> str:

@@ -181,9 +181,11 @@ def _partials_then_clients(
     out = paths.table(name)
 
     def sink(batch: DataFrame, _epoch: int) -> None:
-        store.upsert(
+        changed = store.upsert(
             batch, partials_path, ["SK_ID_CURR", partial_key], bucket_key="SK_ID_CURR", buckets=paths.buckets
         )
+        if not changed:
+            return
         touched = batch.select("SK_ID_CURR").distinct()
         partials = store.rows_for_keys(spark, partials_path, touched, "SK_ID_CURR", paths.buckets)
         store.upsert(to_features(partials), out, ["SK_ID_CURR"], buckets=paths.buckets)

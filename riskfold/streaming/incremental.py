@@ -39,7 +39,9 @@ def append_history(rows: DataFrame, path: str, key: str, batch_id: str, buckets:
 
 def history_for_keys(spark: SparkSession, path: str, keys: DataFrame, key: str) -> DataFrame:
     """All stored history rows of the given keys, from their buckets only."""
-    return store.rows_for_keys(spark, path, keys, key).drop(BATCH)
+    touched = [r[0] for r in keys.select(bucket_of(key, store.DEFAULT_BUCKETS)).distinct().collect()]
+    stored = spark.read.parquet(path).where(F.col(store.BUCKET).isin(touched))
+    return stored.join(keys.select(key).distinct(), on=key, how="left_semi").drop(store.BUCKET, BATCH)
 
 
 def refresh_installments_features(

@@ -1,18 +1,18 @@
-"""Keyed Parquet tables that can be refreshed in place, key by key.
-
-A stored table is laid out in hash buckets of its key
-(``bucket=<pmod(xxhash64(key), buckets)>``).  An upsert rewrites only the
-buckets its new rows fall into: it reads those buckets, drops the rows
-whose keys are being replaced, adds the new rows, stages the result, and
-swaps the staged buckets in with a dynamic partition overwrite.  Upserting
-the same rows twice leaves the same table, which makes the refresh safe to
-repeat after a failure.
+"""Keyed Parquet tables that can be refreshed key by key and survive a stop at any point.
+
+A stored table is laid out in hash buckets of its key.  An upsert reads the
+buckets its new rows fall into, replaces the rows of their keys, and writes
+the result as a new version of these buckets
+(``version=v<number>/bucket=<pmod(xxhash64(key), buckets)>``).  Nothing is
+changed in place: readers take the newest complete version of each bucket,
+and a version counts as complete once Spark has put its success marker
+there.  If a job stops midway, the table is as it was, and repeating the
+upsert gives the same table.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ BUCKET = "bucket"
 # only the buckets it touches, so more buckets mean smaller rewrites for
 # small refreshes.  Size so a bucket holds a few hundred MB at full scale.
 DEFAULT_BUCKETS = 64
+# Marks a version that holds the whole table.
+WHOLE = "-whole"
+# Versions written by this process: table path -> number -> folder.
+_MADE: dict[str, dict[int, str]] = {}
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -32,16 +36,56 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, tuple[str, list[int]]]:
+    """Folder and buckets of each complete version; a whole-table version hides the older ones."""
+    fs, root = _fs_path(spark, path)
+    found: dict[int, tuple[str, list[int]]] = {}
+    for entry in fs.listStatus(root) if fs.exists(root) else []:
+        name = entry.getPath().getName()
+        if name.startswith("version=v"):
+            inside = [x.getPath().getName() for x in fs.listStatus(entry.getPath())]
+            if "_SUCCESS" in inside:
+                buckets = [int(x.partition("=")[2]) for x in inside if x.startswith(f"{BUCKET}=")]
+                found[int(name.split("=v")[1].removesuffix(WHOLE))] = (name, buckets)
+    start = max((n for n, (name, _) in found.items() if name.endswith(WHOLE)), default=0)
+    return {n: x for n, x in sorted(found.items()) if n >= start}
+
+
+def _newest(versions: dict[int, tuple[str, list[int]]]) -> dict[int, int]:
+    """The newest version of each bucket."""
+    return {bucket: n for n, (_, buckets) in versions.items() for bucket in buckets}
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
+    return bool(_newest(_versions(spark, path)))
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same call."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+def _read(spark: SparkSession, path: str, buckets: Iterable[int] | None = None) -> DataFrame:
+    """The current rows of some buckets (default: all), with the bucket column."""
+    versions = _versions(spark, path)
+    newest = _newest(versions)
+    wanted = [b for b in (newest if buckets is None else buckets) if b in newest]
+    # Without a wanted bucket any one gives the columns.
+    folders = [f"{path}/{versions[newest[b]][0]}/{BUCKET}={b}" for b in wanted or list(newest)[:1]]
+    rows = spark.read.option("basePath", path).parquet(*folders).drop("version")
+    return rows if wanted else rows.limit(0)
+
+
+def _write_version(df: DataFrame, path: str, suffix: str = "") -> None:
+    """Write ``df`` as the next version, then drop versions of this run that nothing needs any more.
+
+    The version before the new one always stays, for readers that still use it.
+    """
+    spark = df.sparkSession
+    number = max(_versions(spark, path), default=0) + 1
+    target = f"{path}/version=v{number}{suffix}"
+    by_bucket(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(target)
+    made = _MADE.setdefault(path, {})
+    made[number] = target
+    needed = {number, number - 1, *_newest(_versions(spark, path)).values()}
+    for old in [n for n in made if n not in needed]:
+        fs, folder = _fs_path(spark, made.pop(old))
+        fs.delete(folder, True)
 
 
 def by_bucket(df: DataFrame) -> DataFrame:
@@ -56,7 +100,7 @@ def by_bucket(df: DataFrame) -> DataFrame:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    return _read(spark, path).drop(BUCKET)
 
 
 def upsert(
@@ -74,44 +118,24 @@ def upsert(
     most ``buckets`` integers; no table data passes through the driver.
     """
     spark = updates.sparkSession
-    bucket_key = bucket_key or keys[0]
-    exists = table_exists(spark, path)
-    staging = f"{path.rstrip('/')}-staging-{uuid.uuid4().hex}"
-    new_rows = updates.withColumn(BUCKET, bucket_of(bucket_key, buckets)).persist()
+    new_rows = updates.withColumn(BUCKET, bucket_of(bucket_key or keys[0], buckets)).persist()
     try:
         touched = [r[0] for r in new_rows.select(BUCKET).distinct().collect()]
         if not touched:
             return 0
-        if exists:
-            current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-            kept = current.join(new_rows.select(*keys), on=list(keys), how="left_anti")
+        merged = new_rows
+        if table_exists(spark, path):
+            kept = _read(spark, path, touched).join(new_rows.select(*keys), on=list(keys), how="left_anti")
             merged = kept.unionByName(new_rows.select(*kept.columns))
-        else:
-            merged = new_rows
-        # Stage first: the target cannot be overwritten while it is being read.
-        by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        (
-            by_bucket(spark.read.parquet(staging))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
+        _write_version(merged, path)
         return len(touched)
     finally:
         new_rows.unpersist()
-        _remove_own(spark, staging)
 
 
 def write_store(df: DataFrame, path: str, bucket_key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write a whole table in the bucketed layout, replacing what was there."""
-    (
-        by_bucket(df.withColumn(BUCKET, bucket_of(bucket_key, buckets)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    _write_version(df.withColumn(BUCKET, bucket_of(bucket_key, buckets)), path, WHOLE)
 
 
 def rows_for_keys(
@@ -120,5 +144,4 @@ def rows_for_keys(
     """Stored rows whose ``key`` appears in ``keys``, reading only the
     buckets those keys fall into."""
     touched = [r[0] for r in keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
-    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    return stored.join(keys.select(key).distinct(), on=key, how="left_semi").drop(BUCKET)
+    return _read(spark, path, touched).join(keys.select(key).distinct(), on=key, how="left_semi").drop(BUCKET)

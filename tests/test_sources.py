@@ -49,3 +49,11 @@ def test_windows_1252_dictionary(spark, scratch_dir):
     assert rows[0].Special is None
     assert rows[1].Description == "ends with space "
     assert spark.conf.get("spark.sql.legacy.javaCharsets", None) in (None, "false")
+
+
+def test_numbers_as_real_files_hold_them(spark):
+    from riskfold.sources.tables import typed
+
+    rows = spark.createDataFrame([(1, float("nan"), "x", "-3.0"), (2, -5.0, "7.5", None)], "SK_ID_CURR long, DAYS_INSTALMENT double, AMT_PAYMENT string, DAYS_ENTRY_PAYMENT string")
+    got = typed(rows, "installments_payments").orderBy("SK_ID_CURR").collect()
+    assert [(r.DAYS_INSTALMENT, r.AMT_PAYMENT, r.DAYS_ENTRY_PAYMENT) for r in got] == [(None, None, -3), (-5, 7.5, None)]

@@ -98,3 +98,17 @@ def test_installments_refresh_is_idempotent(spark, data_root, scratch_dir):
     got = incremental.refresh_installments_features(spark, batch, "b1", hist, feats)
     want = installments_features(rows)
     assert_rows_close(rows_of(got.select(*want.columns), "SK_ID_CURR"), rows_of(want, "SK_ID_CURR"))
+
+
+def test_a_stop_while_a_version_is_written_loses_nothing(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    rows = spark.range(1000).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    store.upsert(rows, path, ["k"], buckets=4)
+    update = rows.where("k < 10").withColumn("v", F.lit(2))
+    store.upsert(update, path, ["k"], buckets=4)
+    # A job stopped midway leaves files without a success marker.
+    os.remove(os.path.join(path, "version=v2", "_SUCCESS"))
+    assert store.read_store(spark, path).groupBy("v").count().collect() == [(1, 1000)]
+    store.upsert(update, path, ["k"], buckets=4)
+    assert sorted(map(tuple, store.read_store(spark, path).groupBy("v").count().collect())) == [(1, 990), (2, 10)]
+    assert store.upsert(update.limit(0), path, ["k"], buckets=4) == 0
