@@ -65,7 +65,7 @@ def credit_feature_build(spark: SparkSession, source_dir: str, out_dir: str | No
     replaced, never appended, so a rerun, or a restart after a stop,
     leaves the same tables.
     """
-    base = out_dir or output_dir(spark, "credit_feature_build")
+    base = out_dir or output_dir(spark, source_dir, "credit_feature_build")
     src = _validated_sources(spark, source_dir)
 
     def path(name: str) -> str:
@@ -126,7 +126,7 @@ def feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 def written_feature_matrix(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The feature matrix written once under the shared folder, for jobs
     that read it several times."""
-    return write_and_read(feature_matrix(spark, source_dir), output_dir(spark, name, "feature_matrix"))
+    return write_and_read(feature_matrix(spark, source_dir), output_dir(spark, source_dir, name, "feature_matrix"))
 
 
 def feature_means_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def default_risk_scores(spark: SparkSession, source_dir: str, out_dir: str | Non
     """Fit the default classifier on non-hold-out clients, score every
     application, write the scores and a metrics file with the hold-out ROC
     area, and return the written scores."""
-    base = out_dir or output_dir(spark, "default_risk_scores")
+    base = out_dir or output_dir(spark, source_dir, "default_risk_scores")
     matrix = written_feature_matrix(spark, source_dir, "default_risk_scores")
     result = fit_and_score(matrix)
     scores = write_and_read(result.scores, os.path.join(base, "scores"))

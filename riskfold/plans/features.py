@@ -28,20 +28,20 @@ def _read_for(spark: SparkSession, source_dir: str, builder: str) -> DataFrame:
     return read_table(spark, source_dir, table, list(columns))
 
 
-def _target(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir if out_dir else output_dir(spark, name)
+def _target(spark: SparkSession, source_dir: str, name: str, out_dir: str | None) -> str:
+    return out_dir if out_dir else output_dir(spark, source_dir, name)
 
 
 def build_bureau_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """13 outside-credit features per client, written as a table."""
     df = bureau_features(_read_for(spark, source_dir, "bureau_features"))
-    return write_and_read(df, _target(spark, "bureau_features", out_dir))
+    return write_and_read(df, _target(spark, source_dir, "bureau_features", out_dir))
 
 
 def build_bureau_balance_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """7 monthly-status features per outside loan, written as a table."""
     df = bureau_balance_features(_read_for(spark, source_dir, "bureau_balance_features"))
-    return write_and_read(df, _target(spark, "bureau_balance_features", out_dir))
+    return write_and_read(df, _target(spark, source_dir, "bureau_balance_features", out_dir))
 
 
 def loan_frame_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def client_bureau_features_from_sources(
 def build_bureau_client_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """17 client-level bureau features from the loan frame, written as a table."""
     df = client_bureau_features_from_sources(spark, source_dir)
-    return write_and_read(df, _target(spark, "bureau_client_features", out_dir))
+    return write_and_read(df, _target(spark, source_dir, "bureau_client_features", out_dir))
 
 
 def build_bureau_client_features_3m(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,13 +82,13 @@ def build_previous_application_features(
 ) -> DataFrame:
     """18 earlier-application features per client, written as a table."""
     df = previous_application_features(_read_for(spark, source_dir, "previous_application_features"))
-    return write_and_read(df, _target(spark, "previous_application_features", out_dir))
+    return write_and_read(df, _target(spark, source_dir, "previous_application_features", out_dir))
 
 
 def build_pos_cash_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """12 POS/cash features per client, written as a table."""
     df = pos_cash_features(_read_for(spark, source_dir, "pos_cash_features"))
-    return write_and_read(df, _target(spark, "pos_cash_features", out_dir))
+    return write_and_read(df, _target(spark, source_dir, "pos_cash_features", out_dir))
 
 
 def build_pos_cash_features_12m(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,4 +99,4 @@ def build_pos_cash_features_12m(spark: SparkSession, source_dir: str) -> DataFra
 def build_installments_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """10 installment lateness features per client, written as a table."""
     df = installments_features(_read_for(spark, source_dir, "installments_features"))
-    return write_and_read(df, _target(spark, "installments_features", out_dir))
+    return write_and_read(df, _target(spark, source_dir, "installments_features", out_dir))

@@ -112,7 +112,7 @@ def narrow_types(
 ) -> DataFrame:
     """Rewrite a table with integer columns narrowed to their ranges."""
     narrowed = profile.narrow_types(read_raw(spark, source_dir, table))
-    path = out_dir or output_dir(spark, f"{table}_narrowed")
+    path = out_dir or output_dir(spark, source_dir, f"{table}_narrowed")
     write_table(narrowed, path)
     return spark.read.parquet(path)
 
@@ -165,7 +165,7 @@ def null_key_quarantine(spark: SparkSession, source_dir: str, out_dir: str | Non
     rows under ``quarantined=false`` and unchanged rows without a key under
     ``quarantined=true``, and the kept and quarantined counts are reported.
     """
-    base = out_dir or output_dir(spark, "null_key_quarantine")
+    base = out_dir or output_dir(spark, source_dir, "null_key_quarantine")
     parts = [
         quality.quarantine_null_keys(read_raw(spark, source_dir, t), f"{base}/{t}", t) for t in CLIENT_HISTORY_TABLES
     ]

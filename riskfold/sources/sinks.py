@@ -7,6 +7,7 @@ distributed file system path every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -39,9 +40,13 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def output_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs under the shared folder, unique per application."""
-    return os.path.join(shared_dir(spark), "riskfold-out", spark.sparkContext.applicationId, *parts)
+def output_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """Where a job on ``source_dir`` puts its tables if it isn't told: the same
+    folder under ``spark.checkpoint.dir`` in every session, so that a rerun
+    replaces them, and another one for every source folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(base, "riskfold-out", source, *parts)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

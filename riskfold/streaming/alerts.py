@@ -30,7 +30,7 @@ def late_payment_alerts(rows: DataFrame, late_days: int = LATE_DAYS) -> DataFram
 
 
 def late_payment_alert_stream(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Append alerts for every payment that has arrived, then stop; rerun to
     continue from the checkpoint.  Returns the alert table."""

@@ -45,8 +45,8 @@ from riskfold.operators.previous_application import (
 from riskfold.sources.tables import SCHEMAS
 from riskfold.streaming import store
 
-# Files taken per micro-batch when reading a folder of arriving files.
-FILES_PER_BATCH = 1
+# Files taken per micro-batch when reading a folder of arriving files; None: all that have arrived.
+FILES_PER_BATCH: int | None = None
 
 
 def source_schema(table: str) -> str:
@@ -54,13 +54,12 @@ def source_schema(table: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in SCHEMAS[table].items())
 
 
-def read_arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """A stream of the rows of ``table`` as Parquet files land in ``folder``."""
-    return (
-        spark.readStream.schema(source_schema(table))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(source_schema(table))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 @dataclass
@@ -122,7 +121,7 @@ def run_until_caught_up(
 
 
 def bureau_balance_features_stream(
-    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     rows = read_arriving(spark, source, "bureau_balance", files_per_batch).where(F.col("SK_ID_BUREAU").isNotNull())
     agg = rows.groupBy("SK_ID_BUREAU").agg(*bureau_balance_aggregates())
@@ -139,7 +138,7 @@ def bureau_balance_features_stream(
 
 
 def pos_cash_features_stream(
-    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     rows = read_arriving(spark, source, "pos_cash_balance", files_per_batch).where(F.col("SK_ID_CURR").isNotNull())
     agg = rows.groupBy("SK_ID_CURR").agg(*pos_cash_aggregates())
@@ -153,7 +152,7 @@ def pos_cash_features_stream(
 
 
 def installments_features_stream(
-    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     rows = read_arriving(spark, source, "installments_payments", files_per_batch).where(F.col("SK_ID_CURR").isNotNull())
     agg = rows.groupBy("SK_ID_CURR").agg(*installments_aggregates(rows))
@@ -195,7 +194,7 @@ def _partials_then_clients(
 
 
 def bureau_features_stream(
-    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     rows = read_arriving(spark, source, "bureau", files_per_batch).where(F.col("SK_ID_CURR").isNotNull())
     rows = rows.withColumns(
@@ -211,7 +210,7 @@ def bureau_features_stream(
 
 
 def previous_application_features_stream(
-    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     rows = previous_application_rows(read_arriving(spark, source, "previous_application", files_per_batch))
     rows = rows.where(F.col("SK_ID_CURR").isNotNull())
@@ -231,7 +230,7 @@ def bureau_client_features_stream(
     bureau_source: str,
     balance_source: str,
     paths: StreamPaths,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Client-level bureau features over two streams, bureau rows and month rows.
 

@@ -51,6 +51,12 @@ def test_windows_1252_dictionary(spark, scratch_dir):
     assert spark.conf.get("spark.sql.legacy.javaCharsets", None) in (None, "false")
 
 
+def test_jobs_on_two_folders_keep_their_results_apart(spark):
+    from riskfold.sources.sinks import output_dir
+
+    assert output_dir(spark, "/data/a", "x") == output_dir(spark, "/data/a/", "x") != output_dir(spark, "/data/b", "x")
+
+
 def test_numbers_as_real_files_hold_them(spark):
     from riskfold.sources.tables import typed
 
