@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions import eps_ratio, flag, floor_at_zero, nan_to_null, zero_if_null
@@ -110,3 +110,39 @@ def installments_features(installments: DataFrame, recent_days: int = RECENT_DAY
     """
     p = _clean(installments).where(F.col("SK_ID_CURR").isNotNull())
     return p.groupBy("SK_ID_CURR").agg(*installments_aggregates(p, recent_days))
+
+
+def installment_settlement(installments: DataFrame) -> DataFrame:
+    """One row per scheduled repayment (loan and number): what was due, paid and is still owed, and when it was settled.
+
+    Part payments are added up by day; ``settled_day`` is the first day on which the
+    payments so far cover the greatest amount due.  Repeated rows count once, payments
+    without a day count as paid but settle nothing, and null keys are values of their own.
+    """
+    key = ["SK_ID_PREV", "NUM_INSTALMENT_NUMBER"]
+    rows = installments.withColumns({c: nan_to_null(c) for c in ("AMT_INSTALMENT", "AMT_PAYMENT", "NUM_INSTALMENT_VERSION")}).distinct()
+    days = rows.groupBy(*key, "DAYS_ENTRY_PAYMENT").agg(
+        F.min("DAYS_INSTALMENT").alias("due_day"),
+        F.max("AMT_INSTALMENT").alias("amount_due"),
+        F.count("AMT_PAYMENT").alias("payments"),
+        F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("paid"),
+    )
+    repayment = Window.partitionBy(*key)
+    dated = F.when(F.col("DAYS_ENTRY_PAYMENT").isNotNull(), F.col("paid"))
+    so_far = F.sum(dated).over(repayment.orderBy("DAYS_ENTRY_PAYMENT"))
+    covered = so_far >= F.max("amount_due").over(repayment) - F.lit(1e-9)
+    totals = days.withColumn("covered", covered).groupBy(*key).agg(
+        F.min("due_day").alias("due_day"),
+        F.max("amount_due").alias("amount_due"),
+        F.sum("payments").alias("payments"),
+        F.sum("paid").alias("amount_paid"),
+        F.min(F.when(F.col("covered"), F.col("DAYS_ENTRY_PAYMENT"))).alias("settled_day"),
+    )
+    owed = F.col("amount_due") - F.col("amount_paid")
+    late = F.col("settled_day") - F.col("due_day")
+    return totals.select(
+        *key, "due_day", "amount_due", "payments", "amount_paid",
+        F.when(owed.isNotNull(), F.greatest(F.round(owed, 2), F.lit(0.0))).alias("shortfall"),
+        "settled_day",
+        F.when(late.isNotNull(), F.greatest(late, F.lit(0))).cast("bigint").alias("dpd"),
+    )

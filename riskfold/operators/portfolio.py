@@ -1,4 +1,4 @@
-"""Portfolio views: delinquency shares per month offset.
+"""Portfolio views: delinquency shares per month offset, and roll rates.
 
 Distinct loan counts per month are computed in two aggregation steps:
 first per (month, loan), which spreads the shuffle over loans and
@@ -9,7 +9,7 @@ counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.operators.bureau import status_level
@@ -54,3 +54,24 @@ def pos_delinquency_by_month(pos_cash_balance: DataFrame) -> DataFrame:
         F.try_divide(F.col("late"), F.col("contracts")).alias("late_share"),
         F.try_divide(F.col("dpd_sum"), F.col("dpd_n")).alias("dpd_mean"),
     )
+
+
+def arrears_transitions(bureau_balance: DataFrame) -> DataFrame:
+    """Roll rates: how loans move between status codes from one month to the next.
+
+    One row per pair of codes with ``moves`` and their ``share`` of all moves from the
+    first code.  A loan with several codes in a month moves from, or to, each of them;
+    repeated rows count once and a missing month makes no move.  Every row is sent to
+    its own month and to the one before, so a single shuffle brings both ends together.
+    """
+    rows = bureau_balance.where(F.col("SK_ID_BUREAU").isNotNull() & F.col("MONTHS_BALANCE").isNotNull() & F.col("STATUS").isNotNull())
+    none = F.lit(None).cast("string")
+    ends = F.array(
+        F.struct(F.col("MONTHS_BALANCE").alias("month"), F.col("STATUS").alias("left"), none.alias("reached")),
+        F.struct((F.col("MONTHS_BALANCE") - 1).alias("month"), none.alias("left"), F.col("STATUS").alias("reached")),
+    )
+    months = rows.select("SK_ID_BUREAU", F.inline(ends)).groupBy("SK_ID_BUREAU", "month")
+    months = months.agg(F.collect_set("left").alias("left"), F.collect_set("reached").alias("reached"))
+    moves = months.select(F.explode("left").alias("from_status"), "reached").select("from_status", F.explode("reached").alias("to_status"))
+    counts = moves.groupBy("from_status", "to_status").agg(F.count("*").alias("moves"))
+    return counts.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status")))

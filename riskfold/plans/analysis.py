@@ -5,14 +5,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfold.operators import approx, as_of, portfolio
-from riskfold.operators.bureau import bureau_balance_features
-from riskfold.operators.installments import installments_features, installments_row_signals
+from riskfold.operators import approx, as_of, matrix, portfolio
+from riskfold.operators.bureau import (
+    bureau_balance_features,
+    bureau_client_features_from_parts,
+    bureau_features,
+    bureau_loan_frame,
+)
+from riskfold.operators.installments import (
+    installment_settlement,
+    installments_features,
+    installments_row_signals,
+)
 from riskfold.operators.pos_cash import PROGRESS_COLUMNS, pos_cash_features, pos_cash_row_progress
 from riskfold.operators.previous_application import (
     previous_application_features,
     previous_application_row_signals,
 )
+from riskfold.sources.sinks import output_dir, write_and_read
 from riskfold.sources.tables import REQUIRED_COLUMNS, read_table
 
 # Default cutoffs of the point-in-time jobs: one year back.
@@ -69,6 +79,56 @@ def bureau_balance_features_as_of(
     return bureau_balance_features(rows)
 
 
+def bureau_features_as_of(spark: SparkSession, source_dir: str, cutoff_day: int = CUTOFF_DAY) -> DataFrame:
+    """Outside-credit features as reported up to ``cutoff_day``."""
+    snapshots = read_table(spark, source_dir, "bureau_snapshots")
+    return bureau_features(as_of.bureau_as_of(_inputs(spark, source_dir, "bureau_features"), snapshots, cutoff_day))
+
+
+def bureau_loan_frame_as_of(
+    spark: SparkSession, source_dir: str, cutoff_month: int = CUTOFF_MONTH, cutoff_day: int = CUTOFF_DAY
+) -> DataFrame:
+    """Every outside credit opened up to the cutoff, with its loan and client features as known then."""
+    bureau = as_of.bureau_opened_by(_inputs(spark, source_dir, "bureau_features"), cutoff_day)
+    loans = bureau_balance_features_as_of(spark, source_dir, cutoff_month)
+    # Written, so that adaptive execution can split a client with very many loans.
+    path = output_dir(spark, source_dir, "bureau_loan_frame_as_of", f"client_features_{-cutoff_day}")
+    return bureau_loan_frame(bureau, loans, write_and_read(bureau_features_as_of(spark, source_dir, cutoff_day), path))
+
+
+def bureau_client_features_as_of(
+    spark: SparkSession, source_dir: str, cutoff_month: int = CUTOFF_MONTH, cutoff_day: int = CUTOFF_DAY
+) -> DataFrame:
+    """Client-level bureau features over the loan frame as known at the cutoff."""
+    bureau = read_table(spark, source_dir, "bureau", ["SK_ID_CURR", "SK_ID_BUREAU", "DAYS_CREDIT"])
+    loans = bureau_balance_features_as_of(spark, source_dir, cutoff_month)
+    return bureau_client_features_from_parts(as_of.bureau_opened_by(bureau, cutoff_day), loans)
+
+
+def feature_matrix_as_of(
+    spark: SparkSession, source_dir: str, cutoff_month: int = CUTOFF_MONTH, cutoff_day: int = CUTOFF_DAY
+) -> DataFrame:
+    """The feature matrix with every client feature as known at the cutoff."""
+    tables = {
+        "bureau_features": bureau_features_as_of(spark, source_dir, cutoff_day),
+        "bureau_client_features": bureau_client_features_as_of(spark, source_dir, cutoff_month, cutoff_day),
+        "previous_application_features": previous_application_features_as_of(spark, source_dir, cutoff_day),
+        "pos_cash_features": pos_cash_features_as_of(spark, source_dir, cutoff_month),
+        "installments_features": installments_features_as_of(spark, source_dir, cutoff_day),
+    }
+    return matrix.feature_matrix(read_table(spark, source_dir, "application", ["SK_ID_CURR", "TARGET"]), tables)
+
+
+def installment_settlement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was due, paid and is still owed for every scheduled repayment."""
+    return installment_settlement(read_table(spark, source_dir, "installments_payments"))
+
+
+def arrears_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves of outside loans between monthly status codes, with their shares."""
+    return portfolio.arrears_transitions(_inputs(spark, source_dir, "bureau_balance_features"))
+
+
 def bureau_delinquency_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of reporting outside loans in arrears, per month offset."""
     return portfolio.bureau_delinquency_by_month(_inputs(spark, source_dir, "bureau_balance_features"))

@@ -98,18 +98,27 @@ def credit_feature_build(spark: SparkSession, source_dir: str, out_dir: str | No
     return out
 
 
-def client_feature_plans(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five client feature tables as lazy plans."""
+def bureau_rows(spark: SparkSession, source_dir: str, clients: Sequence[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Outside credits and their month rows; with ``clients``, only those of these clients."""
+    bureau, balance = (read_table(spark, source_dir, *REQUIRED_COLUMNS[b]) for b in ("bureau_features", "bureau_balance_features"))
+    if clients is None:
+        return bureau, balance
+    bureau = bureau.where(F.col("SK_ID_CURR").isin(list(clients)))
+    return bureau, balance.join(bureau.select("SK_ID_BUREAU"), "SK_ID_BUREAU", "left_semi")
+
+
+def client_feature_plans(spark: SparkSession, source_dir: str, clients: Sequence[int] | None = None) -> dict[str, DataFrame]:
+    """The five client feature tables as lazy plans; with ``clients``, bureau tables hold these clients only."""
     def t(name: str) -> DataFrame:
         table, cols = REQUIRED_COLUMNS[name]
         return read_table(spark, source_dir, table, list(cols))
 
-    bureau = t("bureau_features")
+    bureau, balance = bureau_rows(spark, source_dir, clients)
     client_bureau = bureau_features(bureau)
     return {
         "bureau_features": client_bureau,
         "bureau_client_features": bureau_client_features_from_parts(
-            bureau, bureau_balance_features(t("bureau_balance_features"))
+            bureau, bureau_balance_features(balance)
         ),
         "previous_application_features": previous_application_features(t("previous_application_features")),
         "pos_cash_features": pos_cash_features(t("pos_cash_features")),

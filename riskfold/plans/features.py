@@ -44,15 +44,16 @@ def build_bureau_balance_features(spark: SparkSession, source_dir: str, out_dir:
     return write_and_read(df, _target(spark, source_dir, "bureau_balance_features", out_dir))
 
 
-def loan_frame_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_bureau_loan_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every bureau row with its loan and client features attached.
+
+    The client features are written first: adaptive execution can then split a
+    client with very many loans, which it can't do right after an aggregate.
+    """
     bureau = _read_for(spark, source_dir, "bureau_features")
     balance = _read_for(spark, source_dir, "bureau_balance_features")
-    return bureau_loan_frame(bureau, bureau_balance=balance)
-
-
-def build_bureau_loan_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every bureau row with its loan and client features attached."""
-    return loan_frame_from_sources(spark, source_dir)
+    clients = write_and_read(bureau_features(bureau), output_dir(spark, source_dir, "bureau_loan_frame", "client_features"))
+    return bureau_loan_frame(bureau, client_features=clients, bureau_balance=balance)
 
 
 def client_bureau_features_from_sources(

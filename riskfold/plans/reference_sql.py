@@ -64,3 +64,8 @@ def feature_matrix_sql() -> str:
         pos_cash_features=sql_text("pos_cash_features"),
         installments_features=sql_text("installments_features"),
     )
+
+
+def at_cutoff_sql(query: str) -> str:
+    """``query`` over outside credits and month rows as known a year back."""
+    return compose("history_at_cutoff", query=query)

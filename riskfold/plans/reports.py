@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskfold.operators import explore, profile, quality
-from riskfold.plans.build import client_feature_plans
-from riskfold.plans.features import loan_frame_from_sources
+from riskfold.operators.bureau import bureau_loan_frame
+from riskfold.plans.build import bureau_rows, client_feature_plans
 from riskfold.sources.sinks import output_dir, write_table
 from riskfold.sources.tables import (
     CLIENT_HISTORY_TABLES,
@@ -19,8 +18,6 @@ from riskfold.sources.tables import (
     read_table,
 )
 
-# The client that owns an outsized share of payment rows; always worth a look.
-HEAVY_CLIENT = 100042
 # Columns looked up by default in the column dictionary.
 DEFAULT_DESCRIBE = (
     ("application_{train|test}.csv", "NAME_CONTRACT_TYPE"),
@@ -74,32 +71,15 @@ def describe_column(
     return explore.describe_columns(dictionary, pairs)
 
 
-def lookup_clients(spark: SparkSession, source_dir: str) -> list[int]:
-    """Default clients to inspect: the heavy client plus the two smallest
-    other application keys that have outside credits (a top-2 lookup)."""
-    app = read_table(spark, source_dir, "application", ["SK_ID_CURR"])
-    bureau = read_table(spark, source_dir, "bureau", ["SK_ID_CURR"])
-    rows = (
-        app.where(F.col("SK_ID_CURR") != HEAVY_CLIENT)
-        .join(bureau, "SK_ID_CURR", "left_semi")
-        .orderBy("SK_ID_CURR")
-        .limit(2)
-        .collect()
-    )
-    return [HEAVY_CLIENT] + [r.SK_ID_CURR for r in rows]
-
-
-def client_lookup(spark: SparkSession, source_dir: str, clients: Sequence[int] | None = None) -> DataFrame:
-    """Loan-frame rows of the listed clients; the client filter is pushed
-    below the feature aggregates and joins into the scans."""
-    clients = list(clients) if clients is not None else lookup_clients(spark, source_dir)
-    return explore.rows_of_clients(loan_frame_from_sources(spark, source_dir), clients)
+def client_lookup(spark: SparkSession, source_dir: str, clients: Sequence[int]) -> DataFrame:
+    """Loan-frame rows of the listed clients, from these clients' credits and month rows only."""
+    bureau, balance = bureau_rows(spark, source_dir, clients)
+    return bureau_loan_frame(bureau, bureau_balance=balance)
 
 
-def feature_card(spark: SparkSession, source_dir: str, clients: Sequence[int] | None = None) -> DataFrame:
+def feature_card(spark: SparkSession, source_dir: str, clients: Sequence[int]) -> DataFrame:
     """All features of the listed clients as (table, feature, value) rows."""
-    clients = list(clients) if clients is not None else lookup_clients(spark, source_dir)
-    return explore.feature_card(spark, client_feature_plans(spark, source_dir), clients)
+    return explore.feature_card(spark, client_feature_plans(spark, source_dir, clients), clients)
 
 
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:

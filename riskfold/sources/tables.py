@@ -47,6 +47,14 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "MONTHS_BALANCE": "bigint",
         "STATUS": "string",
     },
+    "bureau_snapshots": {
+        "SNAPSHOT_ID": "bigint",
+        "SK_ID_BUREAU": "bigint",
+        "DAYS_SNAPSHOT": "bigint",
+        "CREDIT_ACTIVE": "string",
+        "AMT_CREDIT_SUM_DEBT": "double",
+        "AMT_CREDIT_MAX_OVERDUE": "double",
+    },
     "previous_application": {
         "SK_ID_PREV": "bigint",
         "SK_ID_CURR": "bigint",

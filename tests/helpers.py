@@ -76,6 +76,7 @@ SOURCE_VIEWS = (
     "application",
     "bureau",
     "bureau_balance",
+    "bureau_snapshots",
     "previous_application",
     "pos_cash_balance",
     "installments_payments",

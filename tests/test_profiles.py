@@ -7,9 +7,11 @@ import os
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from riskfold.plans import analysis, reports
+from riskfold.plans import analysis, features, reports
 from riskfold.sources.tables import GROWING_TABLES, SOURCE_TABLES
+from tests.helpers import spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -114,11 +116,12 @@ def test_null_key_quarantine(spark, odd_dir, scratch_dir):
 
 
 def test_client_lookup_and_feature_card(spark, odd_dir):
-    clients = reports.lookup_clients(spark, odd_dir)
-    assert clients[0] == 100042 and len(clients) == 3
-    rows = reports.client_lookup(spark, odd_dir, clients).collect()
-    bureau = _pandas(odd_dir, "bureau")
-    assert len(rows) == int(bureau["SK_ID_CURR"].isin(clients).sum())
+    others = sorted(set(_pandas(odd_dir, "bureau")["SK_ID_CURR"].dropna().astype(int)) - {100042})[:2]
+    clients = [100042, *others]
+    frame = features.build_bureau_loan_frame(spark, odd_dir).where(F.col("SK_ID_CURR").isin(clients))
+    keys = ["SK_ID_CURR", "SK_ID_BUREAU"]
+    columns, want = spark_rows(frame, keys)
+    assert want and spark_rows(reports.client_lookup(spark, odd_dir, clients), keys) == (columns, want)
     card = reports.feature_card(spark, odd_dir, clients)
     assert card.columns == ["SK_ID_CURR", "feature_table", "feature_name", "value"]
     per_table = {r.feature_table: r["count"] for r in card.where("SK_ID_CURR = 100042").groupBy("feature_table").count().collect()}

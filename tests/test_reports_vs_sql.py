@@ -6,7 +6,13 @@ import os
 import pytest
 
 from riskfold.plans import analysis, reports
-from riskfold.plans.reference_sql import as_of_sql, sql_text
+from riskfold.plans.reference_sql import (
+    as_of_sql,
+    at_cutoff_sql,
+    bureau_client_features_sql,
+    bureau_loan_frame_sql,
+    sql_text,
+)
 from tests.helpers import assert_rows_close, duckdb_rows, spark_rows
 
 CASES = {
@@ -77,6 +83,31 @@ CASES = {
         lambda: as_of_sql("bureau_balance_features", "bureau_balance"),
         ["SK_ID_BUREAU"],
     ),
+    "bureau_features_as_of": (
+        analysis.bureau_features_as_of,
+        lambda: at_cutoff_sql(sql_text("bureau_features")),
+        ["SK_ID_CURR"],
+    ),
+    "bureau_loan_frame_as_of": (
+        analysis.bureau_loan_frame_as_of,
+        lambda: at_cutoff_sql(bureau_loan_frame_sql()),
+        ["SK_ID_CURR", "SK_ID_BUREAU"],
+    ),
+    "bureau_client_features_as_of": (
+        analysis.bureau_client_features_as_of,
+        lambda: at_cutoff_sql(bureau_client_features_sql()),
+        ["SK_ID_CURR"],
+    ),
+    "arrears_transitions": (
+        analysis.arrears_transitions,
+        lambda: sql_text("arrears_transitions"),
+        ["from_status", "to_status"],
+    ),
+    "installment_settlement": (
+        analysis.installment_settlement_job,
+        lambda: sql_text("installment_settlement"),
+        ["SK_ID_PREV", "NUM_INSTALMENT_NUMBER"],
+    ),
 }
 
 
