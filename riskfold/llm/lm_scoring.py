@@ -2,8 +2,10 @@
 
 The model sees the ``RADIUS`` words on each side of a masked word and predicts it:
 position-wise embeddings are summed and squashed, and a two-level softmax gives
-first the word's group and then the word in it.  Summed over every word of a text,
-the log-probabilities score the text.
+first the word's group and then the word in it.  Rare words share entries of the
+vocabulary; each has the part of its entry's probability that its count in the whole
+corpus gives it.  Summed over every word of a text, the log-probabilities score the
+text.
 
 Training covers the whole corpus.  In each round every task trains a copy of the
 model on its own texts, masking a different part of their words, and the copies are
@@ -21,15 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm import tokens
+from riskfold.llm.storage import written
 
 GROUPS = 32  # the vocabulary has GROUPS * GROUPS entries
 WIDTH = 16
 RADIUS = 2
 BATCH = 1024
+KNOWN = 1 << 19  # so many words' counts at most are held by every task; rarer words are joined with theirs
 
 
 class Vocabulary:
-    """Frequent words by rank; all others share ``spare`` entries by their hash, and 0 is the space beyond a text."""
+    """Frequent words by rank; all others share ``spare`` (a power of two) entries by their hash, and 0 is the space beyond a text."""
 
     def __init__(self, hashes: list[int], spare: int = 64) -> None:
         order = np.argsort(np.array(hashes, np.uint64))
@@ -47,6 +51,26 @@ class Vocabulary:
         return np.where(self.hashes[place] == hashes, 1 + self.spare + self.ranks[place], other)
 
 
+class Shares:
+    """Log-probability of a word within its entry, by word counts and the total count of each shared entry."""
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        self.hashes, self.logs, self.totals = hashes[order], np.log(counts[order]), np.log(np.maximum(totals, 1))
+
+    def of(self, hashes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-probabilities, and the indexes of words without a known count, which here count as 1."""
+        out = np.zeros(len(hashes))
+        rare = np.flatnonzero(entries <= len(self.totals))
+        out[rare] = -self.totals[entries[rare] - 1]
+        if not len(self.hashes):
+            return out, rare
+        place = np.minimum(np.searchsorted(self.hashes, hashes[rare]), len(self.hashes) - 1)
+        known = self.hashes[place] == hashes[rare]
+        out[rare[known]] += self.logs[place[known]]
+        return out, rare[~known]
+
+
 class WindowNetwork:
     """Predicts a word from its neighbours; ``rows`` are all weights as one (n, WIDTH) matrix."""
 
@@ -123,15 +147,33 @@ def _windows(found: tokens.Words, vocabulary: Vocabulary, chosen: np.ndarray | N
     return np.stack([padded[at + k] + i * GROUPS * GROUPS for i, k in enumerate(steps)], axis=1), entry
 
 
-def _vocabulary(texts: DataFrame) -> Vocabulary:
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """(word, n) for every distinct word."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tokens.slices(batches, "text"):
             words, n = np.unique(tokens.words(part.column("text")).hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-    counts = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return written(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def _vocabulary(counts: DataFrame, known: int) -> tuple[Vocabulary, Shares]:
     top = counts.orderBy(F.desc("n"), "word").limit(Vocabulary.frequent()).collect()
-    return Vocabulary([r.word & (1 << 64) - 1 for r in top])
+    vocabulary = Vocabulary([r.word & (1 << 64) - 1 for r in top])
+    totals = np.zeros(vocabulary.spare, np.int64)
+    for r in counts.groupBy(F.col("word").bitwiseAND(vocabulary.spare - 1).alias("entry")).agg(F.sum("n").alias("n")).collect():
+        totals[r.entry] = r.n
+    for r in top:
+        totals[r.word & vocabulary.spare - 1] -= r.n
+    # Words with a count of at least the smallest power of two that so few reach.
+    digits, held = 64, 0
+    for r in counts.groupBy(F.length(F.bin("n")).alias("digits")).agg(F.count("*").alias("words")).orderBy(F.desc("digits")).collect():
+        held += r.words
+        if held > known:
+            break
+        digits = r.digits
+    common = counts.where(F.length(F.bin("n")) >= digits).toArrow()
+    return vocabulary, Shares(common.column("word").to_numpy().view(np.uint64), common.column("n").to_numpy(), totals)
 
 
 def _trained(texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray, turn: int, share: int, rate: float) -> np.ndarray:
@@ -158,15 +200,17 @@ def _trained(texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray, turn:
     return rows.drop(columns="row").to_numpy(np.float32) if len(rows) else start
 
 
-def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rounds: int = 2, share: int = 16, rate: float = 5.0) -> DataFrame:
+def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rounds: int = 2, share: int = 16, rate: float = 5.0, known: int = KNOWN) -> DataFrame:
     """One row per row of ``docs``: the id, ``n_words``, ``log_likelihood`` and ``mean_log_likelihood``.
 
     The model is trained on ``docs`` itself in ``rounds`` rounds, each of which masks
     one word in ``share``.  Null texts and texts without words have a likelihood of 0
-    and no mean.  Repeated rows get equal scores; null ids stay null.
+    and no mean.  Repeated rows get equal scores; null ids stay null.  Tasks hold the
+    counts of the ``known`` most frequent words at most, which doesn't change the result.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    vocabulary, rows = _vocabulary(texts.select("text")), WindowNetwork().rows
+    counts, rows = _word_counts(texts.select("text")), WindowNetwork().rows
+    vocabulary, shares = _vocabulary(counts, known)
     for turn in range(rounds):
         rows = _trained(texts.select("text"), vocabulary, rows, turn, share, rate)
 
@@ -176,10 +220,16 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
             found = tokens.words(part.column("text"))
             context, target = _windows(found, vocabulary)
             chances = [model.log_probabilities(context[k : k + 8 * BATCH], target[k : k + 8 * BATCH]) for k in range(0, len(target), 8 * BATCH)]
-            total = np.concatenate([[0.0], np.cumsum(np.concatenate(chances), dtype=np.float64)]) if chances else np.zeros(1)
-            sums = np.diff(total[found.first])
-            mean = pa.array(sums / np.maximum(found.counts, 1), mask=found.counts == 0)
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found.counts), pa.array(sums), mean], names=["id", "n_words", "log_likelihood", "mean_log_likelihood"])
+            within, unknown = shares.of(found.hashes, target)
+            total = np.concatenate([[0.0], np.cumsum(np.concatenate(chances) + within, dtype=np.float64)]) if chances else np.zeros(1)
+            rest = tokens.list_column(found.hashes[unknown].view(np.int64), np.searchsorted(unknown, found.first))
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found.counts), pa.array(np.diff(total[found.first])), rest], names=["id", "n_words", "sums", "rest"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return texts.mapInArrow(score, f"id {kind}, n_words long, log_likelihood double, mean_log_likelihood double").withColumnRenamed("id", id_column)
+    scores = texts.mapInArrow(score, f"id {kind}, n_words long, sums double, rest array<long>")
+    scores = written(scores.withColumn("row", F.monotonically_increasing_id()), "scores")
+    rest = scores.select("row", F.explode("rest").alias("word")).join(counts, "word").groupBy("row").agg(F.sum(F.log("n")).alias("more"))
+    total = F.col("sums") + F.coalesce("more", F.lit(0.0))
+    return scores.join(rest, "row", "left").select(
+        F.col("id").alias(id_column), "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood")
+    )
