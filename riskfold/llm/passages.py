@@ -98,11 +98,45 @@ def matching_spans(a: np.ndarray, b: np.ndarray, n: int, length: int, threshold:
         return int(low), int(high) + n - 1, int(left), int(right) + n - 1
 
     # Two windows of equal size reach a Jaccard similarity t if they share 2t / (1 + t) of their n-grams.
-    good = np.flatnonzero(shared >= math.ceil(2 * threshold / (1 + threshold) * width - 1e-9))
+    least = math.ceil(2 * threshold / (1 + threshold) * width - 1e-9)
+    good = np.flatnonzero(shared >= least)
     runs = np.split(good, np.flatnonzero(np.diff(good) > width) + 1) if len(good) else []
-    # A long run with scattered edits may fail as a whole; its best paragraph then stands for it.
-    found = [span(run[0], run[-1] + width) or span(best := run[np.argmax(shared[run])], best + width) for run in runs]
-    return [x for x in found if x]
+    found = []
+    for run in runs:
+        whole = span(run[0], run[-1] + width)
+        if whole:
+            found.append(whole)
+            continue
+        for low, high in _parts(where, run[0], run[-1] + width, width):
+            part = span(low, high) if high - low >= least else None
+            # With scattered edits a part may fail too; then its paragraphs that match alone stand for it.
+            middle = run + width // 2
+            alone = run[(middle >= low) & (middle < high)]
+            found += [part] if part else _merged(x for x in (span(k, k + width) for k in alone) if x)
+    return found
+
+
+def _parts(where: np.ndarray, low: int, high: int, width: int) -> list[tuple[int, int]]:
+    """Cuts the n-grams low to high where their places ``where`` in the other text jump by more than ``width``."""
+    inside = np.flatnonzero(where[low:high] >= 0) + low
+    shift = where[inside] - inside
+    order = np.argsort(shift, kind="stable")
+    parts = []
+    for same in np.split(inside[order], np.flatnonzero(np.diff(shift[order]) > width) + 1):
+        same = np.sort(same)
+        parts += [(int(x[0]), int(x[-1]) + 1) for x in np.split(same, np.flatnonzero(np.diff(same) > width) + 1)]
+    return sorted(parts)
+
+
+def _merged(spans: Iterable[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Joins spans (by first word) that overlap their predecessor in both texts."""
+    out = []
+    for low, high, left, right in spans:
+        if out and low < out[-1][1] and left < out[-1][3] and out[-1][2] < right:
+            a, b, c, d = out.pop()
+            low, high, left, right = a, max(b, high), min(c, left), max(d, right)
+        out.append((low, high, left, right))
+    return out
 
 
 def _near_marks(values: np.ndarray, marks: np.ndarray, width: int) -> np.ndarray:
