@@ -6,7 +6,9 @@ inside a longer line as well as in a line of its own.
 1. Every paragraph has one MinHash value for each band.  Neighbouring paragraphs
    mostly share it, so a text keeps only about two values for each ``length``
    words and band.  Bands are tuned to the wanted recall at the threshold.
-2. Paragraphs that collide are joined through the smallest text of their bucket.
+2. Paragraphs that collide are joined through the smallest text of their bucket.  That
+   text may hold no more than the few words of one value, so there are also buckets
+   of paragraphs that agree in all bands, and equal paragraphs always share one.
 3. For each pair of texts the n-grams are compared exactly: a span is kept if its
    Jaccard similarity to the matching span of the other text reaches the threshold.
 4. Overlapping spans of a text are merged; connected components of matching spans
@@ -44,29 +46,42 @@ def lowest_in_windows(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(to_end[:last], from_start[width - 1 : width - 1 + last])
 
 
-def _marks(values: np.ndarray, offsets: np.ndarray, width: int, bands: int) -> np.ndarray:
-    """Indexes of the n-grams that hold the MinHash value of some window inside a text."""
+def _marks(values: np.ndarray, offsets: np.ndarray, width: int, bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the n-grams that hold the MinHash values of the windows inside a text.
+
+    First each such n-gram once, then a row for each choice of one n-gram a band that
+    some window makes; both are in the order of the texts.
+    """
+    window = np.zeros(max(len(values) - width + 1, 0), bool)
+    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+        window[a : max(a, b - width + 1)] = True
+    if not window.any():
+        return np.zeros(0, np.int64), np.zeros((0, bands), np.int64)
+    small, index = (values >> np.uint64(32)).astype(np.uint32), np.arange(len(values), dtype=np.uint64)
+    held = np.zeros((int(window.sum()), bands), np.int64)
+    for k, (mask, factor) in enumerate(zip(*tokens.permutations(bands, seed=2), strict=True)):
+        keys = tokens.permuted(small, mask, factor).astype(np.uint64) << np.uint64(32) | index
+        held[:, k] = lowest_in_windows(keys, width)[window] & np.uint64(0xFFFFFFFF)
+    new = np.ones(len(held), bool)
+    new[1:] = (held[1:] != held[:-1]).any(axis=1)
     chosen = np.zeros(len(values), bool)
-    if len(values) >= width:
-        window = np.zeros(len(values) - width + 1, bool)
-        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-            window[a : max(a, b - width + 1)] = True
-        small, index = (values >> np.uint64(32)).astype(np.uint32), np.arange(len(values), dtype=np.uint64)
-        for mask, factor in zip(*tokens.permutations(bands, seed=2), strict=True):
-            keys = tokens.permuted(small, mask, factor).astype(np.uint64) << np.uint64(32) | index
-            chosen[(lowest_in_windows(keys, width)[window] & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
-    return np.flatnonzero(chosen)
+    chosen[held[new].ravel()] = True
+    return np.flatnonzero(chosen), held[new]
 
 
 def _paragraph_marks(docs: DataFrame, n: int, length: int, bands: int) -> DataFrame:
+    """(id, key, n_words, marks, groups, group_marks): ``groups`` are buckets of all bands, each with one of its marks."""
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tokens.slices(batches, "text"):
             found = tokens.words(part.column("text"))
             values, _, offsets = tokens.ngrams(found.hashes, found.first, n)
-            at = _marks(values, offsets, length - n + 1, bands)
-            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("key"), pa.array(found.counts), tokens.list_column(values[at].view(np.int64), np.searchsorted(at, offsets))], names=["id", "key", "n_words", "marks"])
+            at, held = _marks(values, offsets, length - n + 1, bands)
+            cuts = np.searchsorted(held[:, 0], offsets)
+            lists = (values[at], np.searchsorted(at, offsets)), (tokens.fold_rows(values[held]), cuts), (values[held[:, 0]], cuts)
+            columns = [tokens.list_column(x.view(np.int64), ends) for x, ends in lists]
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("key"), pa.array(found.counts), *columns], names=["id", "key", "n_words", "marks", "groups", "group_marks"])
 
-    return docs.mapInArrow(mark, f"id {docs.schema['id'].dataType.simpleString()}, key long, n_words long, marks array<long>")
+    return docs.mapInArrow(mark, f"id {docs.schema['id'].dataType.simpleString()}, key long, n_words long, marks array<long>, groups array<long>, group_marks array<long>")
 
 
 def matching_spans(a: np.ndarray, b: np.ndarray, n: int, length: int, threshold: float) -> list[tuple[int, int, int, int]]:
@@ -199,9 +214,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("key", F.xxhash64("text"))
     marks = written(_paragraph_marks(docs, n, length, bands_for(threshold, recall)).where(F.col("n_words") >= length), "marks")
 
-    places = marks.select("key", F.explode("marks").alias("mark"))
-    leaders = places.groupBy("mark").agg(F.min("key").alias("other"), F.max("key").alias("most")).where("other < most").drop("most")
-    shared = places.join(leaders, "mark").where("key <> other").groupBy("key", "other").agg(F.collect_set("mark").alias("marks"))
+    places = marks.select("key", F.explode("marks").alias("bucket")).withColumn("mark", F.col("bucket"))
+    places = places.union(marks.select("key", F.inline(F.arrays_zip("groups", "group_marks"))))
+    leaders = places.groupBy("bucket").agg(F.min("key").alias("other"), F.max("key").alias("most")).where("other < most").drop("most")
+    shared = places.join(leaders, "bucket").where("key <> other").groupBy("key", "other").agg(F.collect_set("mark").alias("marks"))
     shared = written(shared, "shared")
     # A text asks for its surroundings of each partner's marks; a partner gives those of all its marks once.
     asking = shared.groupBy("key").agg(F.collect_list(F.struct("other", "marks")).alias("wanted"))
