@@ -7,7 +7,8 @@ vocabulary; each has the part of its entry's probability that its count in the w
 corpus gives it.  Summed over every word of a text, the log-probabilities score the
 text.
 
-Training covers the whole corpus.  In each round every task trains a copy of the
+Training reads the whole corpus; by default an eighth of its words are predicted, the
+others only serve as neighbours.  In each round every task trains a copy of the
 model on its own texts, masking a different part of their words, and the copies are
 averaged, weighted by the words they have seen.  What is gathered therefore grows
 with the corpus, while the model that the tasks share has a fixed size.
