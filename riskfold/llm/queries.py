@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import decontamination, license_scan, line_dedup, lm_scoring, ngram_join, passages, quality, source_mixing, url_reputation, warc
+from riskfold.llm import decontamination, divergence, license_scan, line_dedup, lm_scoring, ngram_join, passages, quality, secret_scan, source_mixing, url_reputation, warc
 from riskfold.llm.storage import scratch_path
 
 URL_RULES = (
@@ -89,3 +89,23 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Occurrences of passages of 50 words or more that several documents share."""
     return passages.repeated_passages(_table(spark, sf_dir, "documents"))
+
+
+def secret_places(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, also those that only have the format of secrets found elsewhere."""
+    docs = _table(spark, sf_dir, "documents")
+    found = secret_scan.scan_secrets(docs, secret_scan.infer_formats(secret_scan.labelled_credentials(docs)))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda x: x.kind.isin(*secret_scan.PATTERNS))
+    return found.select("doc_id", *map(count, secret_scan.PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and which words set them apart."""
+    return divergence.source_divergence(_table(spark, sf_dir, "documents"))
