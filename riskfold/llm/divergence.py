@@ -13,7 +13,6 @@ Shares are whole numbers of billionths, so results do not depend on the order of
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -25,11 +24,20 @@ from pyspark.sql import functions as F
 
 from riskfold.llm.storage import with_size_check, written
 
-# Letters, and everything beyond ASCII, make terms.
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-_LOWER = {upper: upper + 32 for upper in range(65, 91)}
-# Counted terms that a task holds before it passes them on.
-HELD_TERMS = 200_000
+# Letters, and everything beyond ASCII, make terms; A-Z are lower-cased, other bytes part terms.
+_TERM_BYTES = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
+# Counted terms that a task holds before it passes them on, and bytes of a text split at once.
+HELD_TERMS, SPLIT_BYTES = 300_000, 1 << 20
+
+
+def _terms(text: bytes) -> Iterator[list[bytes]]:
+    """The terms of a text in order, a megabyte at a time."""
+    text, start = text.translate(_TERM_BYTES), 0
+    while start < len(text):
+        end = text.find(b" ", start + SPLIT_BYTES)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
 
 
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,15 +48,18 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (lang, source), (n, docs) in totals.items():
             if n:
                 same = [pa.array([x] * len(n), pa.string()) for x in (lang, source)]
-                yield pa.RecordBatch.from_arrays([*same, pa.array(n.keys(), pa.string()), pa.array(n.values(), pa.int64()), pa.array([docs[x] for x in n], pa.int64())], names=["lang", "source", "term", "n", "docs"])
+                terms = pa.array(n.keys(), pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*same, terms, pa.array(n.values(), pa.int64()), pa.array([docs[x] for x in n], pa.int64())], names=["lang", "source", "term", "n", "docs"])
         totals.clear()
 
     for batch in batches:
-        for lang, source, text in zip(*(batch.column(x) for x in ("lang", "source", "text")), strict=True):
+        for lang, source, text in zip(batch.column("lang"), batch.column("source"), batch.column("text").cast(pa.binary()), strict=True):
             n, docs = totals.setdefault((lang.as_py(), source.as_py()), (Counter(), Counter()))
-            found = Counter(map(re.Match.group, TERM.finditer(text.as_py().translate(_LOWER))))
-            n.update(found)
-            docs.update(found.keys())
+            found = set()
+            for terms in _terms(text.as_py()):
+                n.update(terms)
+                found.update(terms)
+            docs.update(found)
         if sum(len(n) for n, _ in totals.values()) > HELD_TERMS:
             yield from rows()
     yield from rows()

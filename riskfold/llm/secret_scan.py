@@ -183,9 +183,12 @@ def infer_formats(labelled: DataFrame, examples: int = 1000, longest: int = 200)
     Each is inferred from at most ``examples`` distinct values of at most ``longest``
     characters, drawn by hash, so that the same values always give the same automata.
     """
-    drawn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("value"), "value"))
-    known = labelled.where(F.col("value").isNotNull() & (F.length("value") <= longest))
-    rows = known.withColumn("n", drawn).where(F.col("n") <= examples).select("label", "value").collect()
+    rows = labelled.where(F.col("value").isNotNull() & (F.length("value") <= longest)).withColumn("part", F.pmod(F.xxhash64("value"), F.lit(32)))
+    # A frequent label is cut down in parts first, so that no task gets more than 32 times the examples.
+    for group in (["label", "part"], ["label"]):
+        drawn = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("value"), "value"))
+        rows = rows.withColumn("n", drawn).where(F.col("n") <= examples).drop("n")
+    rows = rows.select("label", "value").collect()
     values: dict[str, list[str]] = {}
     for row in sorted(rows):
         values.setdefault(row.label, []).append(row.value)
