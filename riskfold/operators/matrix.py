@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.operators.bureau import BUREAU_CLIENT_FEATURE_COLUMNS, BUREAU_FEATURE_COLUMNS
 from riskfold.operators.installments import INSTALLMENTS_FEATURE_COLUMNS
 from riskfold.operators.pos_cash import POS_CASH_FEATURE_COLUMNS
 from riskfold.operators.previous_application import PREVIOUS_APPLICATION_FEATURE_COLUMNS
-from riskfold.sources.sinks import shared_dir
+from riskfold.operators.ranks import running_totals
 
 # Feature tables of the matrix, in column order.
 MATRIX_TABLES: dict[str, list[str]] = {
@@ -73,17 +73,10 @@ def default_rate_by_feature_decile(
 
     For each feature, rows with a value get bucket ``1 + floor(buckets * s / N)``
     where ``s`` counts rows with a strictly smaller value (ties share a
-    bucket).  ``s`` is an exact distributed prefix sum: values are counted
-    per distinct value, range-partitioned by (feature, value), each range
-    partition's total is turned into an offset with a window over the small
-    table of partition totals, and a window within each range partition
-    adds the local prefix.  No task ever holds more than one range
-    partition's distinct values.  ``partitions`` defaults to the session's
-    shuffle partition count, so the split grows with the cluster setting.
+    bucket); it comes from distributed running totals over the distinct values.
+    ``partitions`` defaults to the session's shuffle partition count, so the split
+    grows with the cluster setting.
     """
-    spark = matrix.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     long = matrix.select(
         F.col("TARGET"),
         F.explode(
@@ -97,28 +90,9 @@ def default_rate_by_feature_decile(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("TARGET") == 1, 1).otherwise(0)).alias("d"),
     )
-    ranged = counts.repartitionByRange(partitions, "feature_name", "value").withColumn(
-        "part", F.spark_partition_id()
-    )
-    # Fix the partition ids by writing them once to the shared checkpoint
-    # folder; recomputing the range split later could otherwise renumber.
-    shared_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
-    part_totals = ranged.groupBy("feature_name", "part").agg(F.sum("n").alias("part_n"))
-    by_part = Window.partitionBy("feature_name").orderBy("part")
-    offsets = part_totals.select(
-        "feature_name",
-        "part",
-        (F.sum("part_n").over(by_part.rowsBetween(Window.unboundedPreceding, -1))).alias("offset"),
-        F.sum("part_n").over(Window.partitionBy("feature_name")).alias("total"),
-    )
-    in_part = Window.partitionBy("feature_name", "part").orderBy("value")
-    local = ranged.withColumn("local", F.sum("n").over(in_part.rowsBetween(Window.unboundedPreceding, -1)))
-    ranked = local.join(offsets, ["feature_name", "part"]).withColumn(
-        "smaller", F.coalesce("offset", F.lit(0)) + F.coalesce("local", F.lit(0))
-    )
+    ranked = running_totals(counts, "feature_name", "value", ["n"], partitions)
     bucketed = ranked.withColumn(
-        "bucket", (F.lit(1) + F.floor(F.lit(buckets) * F.col("smaller") / F.col("total"))).cast("int")
+        "bucket", (F.lit(1) + F.floor(F.lit(buckets) * F.col("n_before") / F.col("n_total"))).cast("int")
     )
     g = bucketed.groupBy("feature_name", "bucket").agg(
         F.sum("n").cast("bigint").alias("clients"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfold.operators import approx, as_of, matrix, portfolio
+from riskfold.operators import approx, as_of, matrix, portfolio, separation, survival
 from riskfold.operators.bureau import (
     bureau_balance_features,
     bureau_client_features_from_parts,
@@ -22,6 +22,7 @@ from riskfold.operators.previous_application import (
     previous_application_features,
     previous_application_row_signals,
 )
+from riskfold.plans.build import written_feature_matrix
 from riskfold.sources.sinks import output_dir, write_and_read
 from riskfold.sources.tables import REQUIRED_COLUMNS, read_table
 
@@ -119,6 +120,26 @@ def feature_matrix_as_of(
     return matrix.feature_matrix(read_table(spark, source_dir, "application", ["SK_ID_CURR", "TARGET"]), tables)
 
 
+def feature_drift(
+    spark: SparkSession, source_dir: str, cutoff_month: int = CUTOFF_MONTH, cutoff_day: int = CUTOFF_DAY
+) -> DataFrame:
+    """How far the distribution of every client feature has shifted since the cutoff."""
+    then = feature_matrix_as_of(spark, source_dir, cutoff_month, cutoff_day)
+    then = write_and_read(then, output_dir(spark, source_dir, "feature_drift", f"matrix_{-cutoff_day}"))
+    return separation.feature_drift(then, written_feature_matrix(spark, source_dir, "feature_drift"))
+
+
+def arrears_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every unbroken run of months that an outside loan spent in arrears."""
+    return survival.arrears_spells(_inputs(spark, source_dir, "bureau_balance_features"))
+
+
+def time_to_first_arrears(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of outside loans still without arrears, by age in months."""
+    bureau = read_table(spark, source_dir, "bureau", ["SK_ID_BUREAU", "DAYS_CREDIT"])
+    return survival.time_to_first_arrears(bureau, _inputs(spark, source_dir, "bureau_balance_features"))
+
+
 def installment_settlement_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """What was due, paid and is still owed for every scheduled repayment."""
     return installment_settlement(read_table(spark, source_dir, "installments_payments"))

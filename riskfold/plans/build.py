@@ -15,10 +15,12 @@ import logging
 import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.operators import calibration, imbalance, separation
 from riskfold.operators import matrix as matrix_ops
 from riskfold.operators.bureau import (
     bureau_balance_features,
@@ -30,6 +32,7 @@ from riskfold.operators.pos_cash import pos_cash_features
 from riskfold.operators.previous_application import previous_application_features
 from riskfold.operators.scoring import default_risk_scores as fit_and_score
 from riskfold.sources.sinks import output_dir, write_and_read, write_table
+from riskfold.streaming.applications import store_model
 from riskfold.sources.tables import REQUIRED_COLUMNS, read_raw, read_table, require_builder_columns, require_columns
 
 log = logging.getLogger(__name__)
@@ -167,3 +170,44 @@ def default_risk_scores(spark: SparkSession, source_dir: str, out_dir: str | Non
     metrics_row = spark.createDataFrame([(json.dumps(metrics),)], "value string")
     write_table(metrics_row.coalesce(1), os.path.join(base, "metrics"))
     return scores
+
+
+def feature_selection(spark: SparkSession, source_dir: str, threshold: float = separation.REDUNDANT_CORRELATION) -> DataFrame:
+    """Features worth giving to a default model: strong on their own and not repeating a stronger one."""
+    return separation.feature_selection(written_feature_matrix(spark, source_dir, "feature_selection"), threshold=threshold)
+
+
+def imbalance_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hold-out quality of three ways to fit the classifier to the rare default class."""
+    return imbalance.imbalance_comparison(written_feature_matrix(spark, source_dir, "imbalance_comparison"))
+
+
+def feature_risk_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value ranges of every client feature whose default rates steadily rise or steadily fall."""
+    return calibration.feature_risk_bins(written_feature_matrix(spark, source_dir, "feature_risk_bins"))
+
+
+def feature_gap_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Difference of every client feature between defaulting and other clients, with a bootstrap interval."""
+    return imbalance.feature_gap_intervals(written_feature_matrix(spark, source_dir, "feature_gap_intervals"))
+
+
+def calibrated_default_scores(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Default scores with the default rate that clients with such scores really had.
+
+    Also writes ``reliability``: predicted against actual default rates of the hold-out.
+    """
+    base = out_dir or output_dir(spark, source_dir, "calibrated_default_scores")
+    scores = calibration.calibrated_scores(written_feature_matrix(spark, source_dir, "calibrated_default_scores"))
+    scores = write_and_read(scores, os.path.join(base, "scores"))
+    write_table(calibration.reliability(scores), os.path.join(base, "reliability"))
+    return scores.drop("TARGET")
+
+
+def store_scoring_model(spark: SparkSession, source_dir: str, out_dir: str) -> None:
+    """Fits and stores the default classifier and the features of all clients, for scoring arriving applications."""
+    tables = {name: write_and_read(df, os.path.join(out_dir, name)) for name, df in client_feature_plans(spark, source_dir).items()}
+    app = read_table(spark, source_dir, "application", ["SK_ID_CURR", "TARGET"])
+    clients = reduce(DataFrame.union, (t.select("SK_ID_CURR") for t in tables.values())).distinct()
+    everyone = matrix_ops.feature_matrix(clients.withColumn("TARGET", F.lit(None).cast("int")), tables)
+    store_model(matrix_ops.feature_matrix(app, tables), everyone, out_dir)

@@ -103,6 +103,12 @@ CASES = {
         lambda: sql_text("arrears_transitions"),
         ["from_status", "to_status"],
     ),
+    "arrears_spells": (analysis.arrears_spells, lambda: sql_text("arrears_spells"), ["SK_ID_BUREAU", "start_month"]),
+    "time_to_first_arrears": (
+        analysis.time_to_first_arrears,
+        lambda: sql_text("time_to_first_arrears"),
+        ["age_months"],
+    ),
     "installment_settlement": (
         analysis.installment_settlement_job,
         lambda: sql_text("installment_settlement"),
