@@ -6,9 +6,9 @@ stateful streaming aggregation, whose state lives in the checkpoint
 folder together with the read offsets, so a stopped job resumes where it
 left off and no row is lost or counted twice.  Every micro-batch emits the
 updated aggregate rows (``update`` mode); a ``foreachBatch`` sink turns
-them into feature rows and upserts them into a stored table.  The sink
-writes absolute values, so replaying a micro-batch after a failure
-rewrites the same rows.
+them into feature rows and adds them to a stored table under the
+micro-batch's number.  The sink writes absolute values, so replaying a
+micro-batch after a failure replaces it by the same rows.
 
 Features whose counts are distinct (loans per client, applications per
 client) are aggregated per (client, loan) in the stream; the sink stores
@@ -43,7 +43,7 @@ from riskfold.operators.previous_application import (
     previous_application_rows,
 )
 from riskfold.sources.tables import SCHEMAS
-from riskfold.streaming import store
+from riskfold.streaming.changes import current_rows, write_changes
 
 # Files taken per micro-batch when reading a folder of arriving files; None: all that have arrived.
 FILES_PER_BATCH: int | None = None
@@ -64,12 +64,9 @@ def read_arriving(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 @dataclass
 class StreamPaths:
-    """Where a streaming job keeps its checkpoint and stored tables, and how
-    many key buckets its stored tables use (fixed when a table is created;
-    size it so one bucket holds a few hundred MB at full scale)."""
+    """Where a streaming job keeps its checkpoint and stored tables."""
 
     root: str
-    buckets: int = store.DEFAULT_BUCKETS
 
     @property
     def checkpoint(self) -> str:
@@ -127,11 +124,11 @@ def bureau_balance_features_stream(
     agg = rows.groupBy("SK_ID_BUREAU").agg(*bureau_balance_aggregates())
     out = paths.table("bureau_balance_features")
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        store.upsert(bureau_balance_finalize(batch), out, ["SK_ID_BUREAU"], buckets=paths.buckets)
+    def sink(batch: DataFrame, epoch: int) -> None:
+        write_changes(bureau_balance_finalize(batch), out, epoch)
 
     run_until_caught_up(agg, sink, paths.checkpoint, "bureau_balance_features")
-    return store.read_store(spark, out)
+    return current_rows(spark, out, ["SK_ID_BUREAU"])
 
 
 # -- pos_cash_balance and installments: one feature row per client -----------
@@ -144,11 +141,11 @@ def pos_cash_features_stream(
     agg = rows.groupBy("SK_ID_CURR").agg(*pos_cash_aggregates())
     out = paths.table("pos_cash_features")
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        store.upsert(pos_cash_finalize(batch), out, ["SK_ID_CURR"], buckets=paths.buckets)
+    def sink(batch: DataFrame, epoch: int) -> None:
+        write_changes(pos_cash_finalize(batch), out, epoch)
 
     run_until_caught_up(agg, sink, paths.checkpoint, "pos_cash_features")
-    return store.read_store(spark, out)
+    return current_rows(spark, out, ["SK_ID_CURR"])
 
 
 def installments_features_stream(
@@ -158,11 +155,11 @@ def installments_features_stream(
     agg = rows.groupBy("SK_ID_CURR").agg(*installments_aggregates(rows))
     out = paths.table("installments_features")
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        store.upsert(batch, out, ["SK_ID_CURR"], buckets=paths.buckets)
+    def sink(batch: DataFrame, epoch: int) -> None:
+        write_changes(batch, out, epoch)
 
     run_until_caught_up(agg, sink, paths.checkpoint, "installments_features")
-    return store.read_store(spark, out)
+    return current_rows(spark, out, ["SK_ID_CURR"])
 
 
 # -- bureau and previous_application: per-loan partials, then clients --------
@@ -179,18 +176,14 @@ def _partials_then_clients(
     partials_path = paths.table(f"{name}_partials")
     out = paths.table(name)
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        changed = store.upsert(
-            batch, partials_path, ["SK_ID_CURR", partial_key], bucket_key="SK_ID_CURR", buckets=paths.buckets
-        )
-        if not changed:
-            return
+    def sink(batch: DataFrame, epoch: int) -> None:
+        write_changes(batch, partials_path, epoch)
+        partials = current_rows(spark, partials_path, ["SK_ID_CURR", partial_key])
         touched = batch.select("SK_ID_CURR").distinct()
-        partials = store.rows_for_keys(spark, partials_path, touched, "SK_ID_CURR", paths.buckets)
-        store.upsert(to_features(partials), out, ["SK_ID_CURR"], buckets=paths.buckets)
+        write_changes(to_features(partials.join(touched, "SK_ID_CURR", "left_semi")), out, epoch)
 
     run_until_caught_up(partial_stream, sink, paths.checkpoint, name)
-    return store.read_store(spark, out)
+    return current_rows(spark, out, ["SK_ID_CURR"])
 
 
 def bureau_features_stream(
@@ -272,61 +265,25 @@ def bureau_client_features_stream(
     )
     loans_path = paths.table("bureau_balance_features")
     partials_path = paths.table("bureau_loan_rows")
-    owners_path = paths.table("bureau_loan_owners")
     out = paths.table("bureau_client_features")
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
+    def sink(batch: DataFrame, epoch: int) -> None:
         loan_rows = batch.where(F.col(_KIND) == "m").select(
             "SK_ID_BUREAU", "n", "m_min", "m_max", "level_max", "n_pos"
         )
         bureau_rows = batch.where(F.col(_KIND) == "b").select(
             "SK_ID_CURR", "SK_ID_BUREAU", "rows", "days_credit_max"
         )
-        if not loan_rows.isEmpty():
-            store.upsert(bureau_balance_finalize(loan_rows), loans_path, ["SK_ID_BUREAU"], buckets=paths.buckets)
-        if not bureau_rows.isEmpty():
-            store.upsert(
-                bureau_rows,
-                partials_path,
-                ["SK_ID_CURR", "SK_ID_BUREAU"],
-                bucket_key="SK_ID_CURR",
-                buckets=paths.buckets,
-            )
-            # Loan -> owning client, laid out by loan, to find the owners of
-            # loans whose months arrive later without scanning all clients.
-            store.upsert(
-                bureau_rows.select("SK_ID_BUREAU", "SK_ID_CURR"),
-                owners_path,
-                ["SK_ID_BUREAU", "SK_ID_CURR"],
-                bucket_key="SK_ID_BUREAU",
-                buckets=paths.buckets,
-            )
-        if not store.table_exists(spark, owners_path):
-            return
-        owners = store.rows_for_keys(
-            spark, owners_path, loan_rows.select("SK_ID_BUREAU"), "SK_ID_BUREAU", paths.buckets
-        )
+        write_changes(bureau_balance_finalize(loan_rows), loans_path, epoch)
+        write_changes(bureau_rows, partials_path, epoch)
+        partials = current_rows(spark, partials_path, ["SK_ID_CURR", "SK_ID_BUREAU"])
+        owners = partials.join(loan_rows.select("SK_ID_BUREAU"), "SK_ID_BUREAU", "left_semi")
         touched = bureau_rows.select("SK_ID_CURR").unionByName(owners.select("SK_ID_CURR")).distinct()
-        client_rows = store.rows_for_keys(spark, partials_path, touched, "SK_ID_CURR", paths.buckets)
-        refreshed = client_features_from_loan_rows(spark, client_rows, loans_path)
-        store.upsert(refreshed, out, ["SK_ID_CURR"], buckets=paths.buckets)
+        client_rows = partials.join(touched, "SK_ID_CURR", "left_semi")
+        # Each partial row stands for ``rows`` equal bureau rows and counts that often.
+        loans = current_rows(spark, loans_path, ["SK_ID_BUREAU"])
+        refreshed = bureau_client_features_from_parts(client_rows, loans, weight="rows", days_column="days_credit_max")
+        write_changes(refreshed, out, epoch)
 
     run_until_caught_up(agg, sink, paths.checkpoint, "bureau_client_features")
-    return store.read_store(spark, out)
-
-
-def client_features_from_loan_rows(spark: SparkSession, client_rows: DataFrame, loans_path: str) -> DataFrame:
-    """Client-level bureau features of some clients from stored
-    (client, loan, rows, newest credit day) partials and stored loan
-    features.  Each partial row stands for ``rows`` identical bureau rows,
-    so the aggregation weights it by that count instead of re-expanding it.
-    """
-    if store.table_exists(spark, loans_path):
-        loans = store.read_store(spark, loans_path)
-    else:
-        loans = bureau_balance_finalize(
-            spark.createDataFrame(
-                [], "SK_ID_BUREAU bigint, n bigint, m_min bigint, m_max bigint, level_max double, n_pos bigint"
-            )
-        )
-    return bureau_client_features_from_parts(client_rows, loans, weight="rows", days_column="days_credit_max")
+    return current_rows(spark, out, ["SK_ID_CURR"])

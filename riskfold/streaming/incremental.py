@@ -3,10 +3,9 @@
 A refresh appends the new rows to a stored history (laid out by key
 bucket and batch id, so re-applying a batch overwrites its own files
 instead of adding rows), recomputes the features of exactly the keys the
-batch touches from all of their history, and upserts those rows into the
-stored feature tables.  Other keys' rows are not read or rewritten beyond
-the buckets they share with touched keys.  Applying the same batch twice
-changes nothing.
+batch touches from all of their history, and adds those rows to the stored
+feature tables.  Only the history buckets of touched keys are read.
+Batches are numbered in order; applying one twice changes nothing.
 """
 
 from __future__ import annotations
@@ -20,45 +19,49 @@ from riskfold.operators.bureau import (
 )
 from riskfold.operators.installments import installments_features
 from riskfold.sources.sinks import bucket_of
-from riskfold.streaming import store
+from riskfold.streaming.changes import current_rows, write_changes
 
-BATCH = "batch_id"
+BUCKET, BATCH = "bucket", "batch_id"
+# Folders per history table; size so that one holds a few hundred MB at full scale.
+BUCKETS = 64
 
 
-def append_history(rows: DataFrame, path: str, key: str, batch_id: str, buckets: int = store.DEFAULT_BUCKETS) -> None:
+def append_history(rows: DataFrame, path: str, key: str, batch_id: int, buckets: int = BUCKETS) -> None:
     """Store ``rows`` as batch ``batch_id`` of a history table; writing the
-    same batch again replaces its files."""
+    same batch again replaces its files.  A bucket much larger than the others is
+    split over several tasks."""
     (
-        store.by_bucket(rows.withColumn(store.BUCKET, bucket_of(key, buckets)).withColumn(BATCH, F.lit(batch_id)))
+        rows.withColumns({BUCKET: bucket_of(key, buckets), BATCH: F.lit(batch_id)})
+        .hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(store.BUCKET, BATCH)
+        .partitionBy(BUCKET, BATCH)
         .parquet(path)
     )
 
 
 def history_for_keys(spark: SparkSession, path: str, keys: DataFrame, key: str) -> DataFrame:
     """All stored history rows of the given keys, from their buckets only."""
-    touched = [r[0] for r in keys.select(bucket_of(key, store.DEFAULT_BUCKETS)).distinct().collect()]
-    stored = spark.read.parquet(path).where(F.col(store.BUCKET).isin(touched))
-    return stored.join(keys.select(key).distinct(), on=key, how="left_semi").drop(store.BUCKET, BATCH)
+    touched = [r[0] for r in keys.select(bucket_of(key, BUCKETS)).distinct().collect()]
+    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    return stored.join(keys.select(key).distinct(), on=key, how="left_semi").drop(BUCKET, BATCH)
 
 
 def refresh_installments_features(
-    spark: SparkSession, batch: DataFrame, batch_id: str, history_path: str, features_path: str
+    spark: SparkSession, batch: DataFrame, batch_id: int, history_path: str, features_path: str
 ) -> DataFrame:
     """Add a batch of payment rows and refresh the clients it touches."""
     append_history(batch, history_path, "SK_ID_CURR", batch_id)
     touched = batch.where(F.col("SK_ID_CURR").isNotNull()).select("SK_ID_CURR").distinct()
     rows = history_for_keys(spark, history_path, touched, "SK_ID_CURR")
-    store.upsert(installments_features(rows), features_path, ["SK_ID_CURR"])
-    return store.read_store(spark, features_path)
+    write_changes(installments_features(rows), features_path, batch_id)
+    return current_rows(spark, features_path, ["SK_ID_CURR"])
 
 
 def refresh_bureau_client_features(
     spark: SparkSession,
     month_batch: DataFrame,
-    batch_id: str,
+    batch_id: int,
     bureau: DataFrame,
     history_path: str,
     loans_path: str,
@@ -75,7 +78,7 @@ def refresh_bureau_client_features(
     append_history(month_batch, history_path, "SK_ID_BUREAU", batch_id)
     touched_loans = month_batch.where(F.col("SK_ID_BUREAU").isNotNull()).select("SK_ID_BUREAU").distinct()
     months = history_for_keys(spark, history_path, touched_loans, "SK_ID_BUREAU")
-    store.upsert(bureau_balance_features(months), loans_path, ["SK_ID_BUREAU"])
+    write_changes(bureau_balance_features(months), loans_path, batch_id)
 
     owners = (
         bureau.join(touched_loans, "SK_ID_BUREAU", "left_semi")
@@ -85,7 +88,7 @@ def refresh_bureau_client_features(
     )
     client_bureau = bureau.join(owners, "SK_ID_CURR", "left_semi")
     client_loans = client_bureau.select("SK_ID_BUREAU").distinct()
-    loan_features = store.rows_for_keys(spark, loans_path, client_loans, "SK_ID_BUREAU")
+    loan_features = current_rows(spark, loans_path, ["SK_ID_BUREAU"]).join(client_loans, "SK_ID_BUREAU", "left_semi")
     refreshed = bureau_client_features_from_parts(client_bureau, loan_features)
-    store.upsert(refreshed, clients_path, ["SK_ID_CURR"])
-    return store.read_store(spark, clients_path)
+    write_changes(refreshed, clients_path, batch_id)
+    return current_rows(spark, clients_path, ["SK_ID_CURR"])

@@ -1,4 +1,4 @@
-"""Keyed upserts, streaming feature jobs (with a stop and restart) and
+"""Tables of changes, streaming feature jobs (with a stop and restart) and
 batch refreshes, checked against the batch builders on the same rows."""
 
 import os
@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from riskfold.operators.bureau import bureau_client_features, bureau_loan_frame
 from riskfold.operators.installments import installments_features
 from riskfold.sources.tables import read_raw
-from riskfold.streaming import alerts, features, incremental, store
+from riskfold.streaming import alerts, changes, features, incremental
 from tests.helpers import assert_rows_close, rows_of
 
 
-def test_upsert_replaces_inserts_and_repeats_harmlessly(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "t")
-    first = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0)], "k bigint, v double")
-    store.upsert(first, path, ["k"], buckets=4)
-    update = spark.createDataFrame([(2, 20.0), (4, 40.0)], "k bigint, v double")
-    store.upsert(update, path, ["k"], buckets=4)
-    store.upsert(update, path, ["k"], buckets=4)
-    got = sorted(tuple(r) for r in store.read_store(spark, path).collect())
-    assert got == [(1, 1.0), (2, 20.0), (3, 3.0), (4, 40.0)]
-    assert not any(name.endswith("staging") or "-staging-" in name for name in os.listdir(scratch_dir))
+def test_changes_replace_and_insert_rows(spark, scratch_dir):
+    path, compacted = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "compacted")
+    first = spark.createDataFrame([(1, 1.0, None), (2, 2.0, "a"), (3, 3.0, None)], "k bigint, v double, w string")
+    update = spark.createDataFrame([(2, None, "b"), (4, 40.0, None)], "k bigint, v double, w string")
+    changes.write_changes(first, path, 2)
+    # A batch that stopped midway is written again, here with other rows at first.
+    changes.write_changes(first, path, 10)
+    changes.write_changes(update, path, 10)
+    want = [(1, 1.0, None), (2, None, "b"), (3, 3.0, None), (4, 40.0, None)]
+    assert sorted(map(tuple, changes.current_rows(spark, path, ["k"]).collect())) == want
+    changes.compact(spark, path, ["k"], compacted)
+    changes.write_changes(update.where("k = 4").withColumn("v", F.lit(5.0)), compacted, 11)
+    assert sorted(map(tuple, changes.current_rows(spark, compacted, ["k"]).collect())) == [*want[:3], (4, 5.0, None)]
 
 
 def _arrive(df, folder, parts):
@@ -92,23 +95,9 @@ def test_installments_refresh_is_idempotent(spark, data_root, scratch_dir):
     base = rows.where("DAYS_INSTALMENT <= -180")
     batch = rows.where("NOT (DAYS_INSTALMENT <= -180) OR DAYS_INSTALMENT IS NULL")
     hist, feats = os.path.join(scratch_dir, "h"), os.path.join(scratch_dir, "f")
-    incremental.append_history(base, hist, "SK_ID_CURR", "base")
-    store.write_store(installments_features(base), feats, "SK_ID_CURR")
-    incremental.refresh_installments_features(spark, batch, "b1", hist, feats)
-    got = incremental.refresh_installments_features(spark, batch, "b1", hist, feats)
+    incremental.append_history(base, hist, "SK_ID_CURR", 0)
+    changes.write_changes(installments_features(base), feats, 0)
+    incremental.refresh_installments_features(spark, batch, 1, hist, feats)
+    got = incremental.refresh_installments_features(spark, batch, 1, hist, feats)
     want = installments_features(rows)
     assert_rows_close(rows_of(got.select(*want.columns), "SK_ID_CURR"), rows_of(want, "SK_ID_CURR"))
-
-
-def test_a_stop_while_a_version_is_written_loses_nothing(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "t")
-    rows = spark.range(1000).select(F.col("id").alias("k"), F.lit(1).alias("v"))
-    store.upsert(rows, path, ["k"], buckets=4)
-    update = rows.where("k < 10").withColumn("v", F.lit(2))
-    store.upsert(update, path, ["k"], buckets=4)
-    # A job stopped midway leaves files without a success marker.
-    os.remove(os.path.join(path, "version=v2", "_SUCCESS"))
-    assert store.read_store(spark, path).groupBy("v").count().collect() == [(1, 1000)]
-    store.upsert(update, path, ["k"], buckets=4)
-    assert sorted(map(tuple, store.read_store(spark, path).groupBy("v").count().collect())) == [(1, 990), (2, 10)]
-    assert store.upsert(update.limit(0), path, ["k"], buckets=4) == 0
