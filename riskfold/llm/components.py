@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after its smallest node.  Each round points the
     larger neighbours of every node to the smallest one, then does the same
     for the smaller neighbours; distances shrink quickly, so a few rounds do.
-    Minima are aggregated before the shuffle and joined back, so a node with
-    very many neighbours is split like any skewed join key.  Links with a null
+    Minima are aggregated before the shuffle and written before they are joined
+    back, so that adaptive execution can split a node with very many neighbours.  Links with a null
     end and links from a node to itself are ignored; no links give no rows.
     """
     pairs = links.select("a", "b").where("a <> b")
@@ -23,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = pairs.union(pairs.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = written(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "lowest")
+        large = written(both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "large")
+        lowest = written(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         small = large.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         pairs = written(small.where("a <> b").distinct(), "links")
         state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

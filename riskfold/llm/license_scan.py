@@ -105,7 +105,7 @@ class NoticeIndex:
             index = start[:, None] + np.arange(len(words))
             inside = (index >= found.first[text][:, None]) & (index < found.first[text + 1][:, None])
             equal = inside & (hashes[np.clip(index, 0, len(hashes) - 1)] == words)
-            share = equal @ self.weights[k] / self.weights[k].sum()
+            share = np.minimum(equal @ self.weights[k] / self.weights[k].sum(), 1.0)  # sums may round up
             near = np.minimum(np.searchsorted(phrase_at, start - len(words)), len(phrase_at) - 1)
             holds = (phrase_at[near] >= start - len(words)) & (phrase_at[near] <= start + 2 * len(words))
             good = (share >= least) & holds

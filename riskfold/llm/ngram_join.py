@@ -179,7 +179,8 @@ def ngram_join(docs: DataFrame, id_column: str = "doc_id", text_column: str | Co
     texts = written(texts, "texts")
 
     keys = texts.select("digest", F.explode("bands").alias("band"))
-    leaders = keys.groupBy("band").agg(F.min("digest").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    # Written, so that adaptive execution can split a band that very many texts share.
+    leaders = written(keys.groupBy("band").agg(F.min("digest").alias("leader"), F.count("*").alias("size")).where("size > 1"), "leaders")
     near = connected_components(keys.join(leaders, "band").select(F.col("digest").alias("a"), F.col("leader").alias("b")))
 
     members = written(near.join(texts.drop("bands"), near.node == texts.digest).drop("node"), "members")

@@ -216,7 +216,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     places = marks.select("key", F.explode("marks").alias("bucket")).withColumn("mark", F.col("bucket"))
     places = places.union(marks.select("key", F.inline(F.arrays_zip("groups", "group_marks"))))
-    leaders = places.groupBy("bucket").agg(F.min("key").alias("other"), F.max("key").alias("most")).where("other < most").drop("most")
+    # Written, so that adaptive execution can split a bucket that very many texts share.
+    leaders = written(places.groupBy("bucket").agg(F.min("key").alias("other"), F.max("key").alias("most")).where("other < most").drop("most"), "leaders")
     shared = places.join(leaders, "bucket").where("key <> other").groupBy("key", "other").agg(F.collect_set("mark").alias("marks"))
     shared = written(shared, "shared")
     # A text asks for its surroundings of each partner's marks; a partner gives those of all its marks once.
@@ -242,8 +243,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     merged = regions.groupBy("key", "region").agg(F.max("end").alias("end")).withColumn("node", F.struct("key", "region"))
     merged = merged.join(classes, "node", "left").select("key", "region", "end", F.coalesce("component", "node").alias("component"))
 
-    found = written(marks.select("id", "key").join(merged, "key"), "found")
-    first = found.groupBy("component").agg(F.min(F.struct("id", "region")).alias("first"), F.count("*").alias("n_documents"))
+    found = written(marks.select("id", "key", F.monotonically_increasing_id().alias("row")).join(merged, "key"), "found")
+    first = found.groupBy("component").agg(F.min(F.struct("id", "region")).alias("first"), F.count_distinct("row").alias("n_documents"))
     kept = F.row_number().over(Window.partitionBy("component", "id", "region").orderBy("end")) == 1
     return found.join(first, "component").select(
         F.col("id").alias(id_column), F.col("region").alias("start_word"), F.col("end").alias("end_word"), F.col("first.id").alias("class_id"), "n_documents",

@@ -47,12 +47,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, rows: int | None = None, id
     shares = written(sizes.join(given, sizes["_source"].eqNullSafe(given["source"])).select("_source", "n", "weight"), "shares")
     total = shares.agg(F.sum("weight").alias("weight")).first().weight or 1.0
     wanted = rows if rows is not None else sizes.agg(F.sum("n").alias("n")).first().n or 0
-    rates = written(shares.select("_source", _cumulative(F.col("weight") / total * wanted / F.col("n")).alias("_chances")), "rates")
-
-    draw = F.xxhash64(F.lit(seed), docs[id_column], docs[text_column])
-    uniform = F.shiftrightunsigned(draw, 11) * F.lit(2.0**-53)
-    copies = F.size(F.filter("_chances", lambda p: p <= uniform))
-    drawn = docs.join(rates, docs[source_column].eqNullSafe(rates["_source"])).select(*(docs[c] for c in docs.columns), draw.alias("_draw"), copies.alias("_copies"))
-    copied = drawn.where("_copies > 0").withColumn(copy_column, F.explode(F.sequence(F.lit(1), "_copies")))
-    place = F.xxhash64(F.lit(seed + 1), "_draw", copy_column)
-    return copied.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").select(*docs.columns, copy_column)
+    rates = written(shares.select("_source", _cumulative(F.col("weight") / total * wanted / F.col("n")).alias("chances")), "rates")
+
+    # The documents' own columns stay in a struct, so that no name can clash.
+    draw = F.xxhash64(F.lit(seed), id_column, text_column)
+    drawn = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source_column).alias("of"), draw.alias("draw"))
+    uniform = F.shiftrightunsigned("draw", 11) * F.lit(2.0**-53)
+    drawn = drawn.join(rates, F.col("of").eqNullSafe(F.col("_source"))).select("doc", "draw", F.size(F.filter("chances", lambda p: p <= uniform)).alias("copies"))
+    copied = drawn.where("copies > 0").select("doc", "draw", F.explode(F.sequence(F.lit(1), "copies")).alias("number"))
+    placed = copied.select("doc", "number", F.xxhash64(F.lit(seed + 1), "draw", "number").alias("place"))
+    return placed.repartition("place").sortWithinPartitions("place").select("doc.*", F.col("number").alias(copy_column))

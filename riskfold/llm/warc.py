@@ -74,10 +74,15 @@ def write_archive(pages: DataFrame, path: str, id_column: str = "page_id", url_c
 
 
 def _field(name: str) -> Column:
-    found = F.regexp_extract("header", rf"\r\n{name}: (?:<urn:x-page:)?(.*?)>?\r\n", 1)
+    # Only CR and LF end a field; other line separators may stand in a URL.
+    found = F.regexp_extract("header", rf"(?s)\r\n{name}: (.*?)\r\n", 1)
     return F.when(found != "", found)
 
 
+def _page(name: str) -> Column:
+    return F.regexp_extract(_field(name), "(?s)^<urn:x-page:(.*)>$", 1)
+
+
 def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     """One row per record: its header's fields, the exact ``header`` and ``record`` bytes, and the full ``payload``.
 
@@ -93,7 +98,7 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
         spark.read.parquet(archive.records)
         .join(payloads, "digest")
         .select(
-            _field("WARC-Record-ID").alias("record_id"), _field("WARC-Type").alias("record_type"), _field("WARC-Refers-To").alias("refers_to"),
+            _page("WARC-Record-ID").alias("record_id"), _field("WARC-Type").alias("record_type"), _page("WARC-Refers-To").alias("refers_to"),
             _field("WARC-Target-URI").alias("url"), "payload_bytes", "payload_digest", "verified", "header", "payload",
         )
         .withColumn("record", F.concat(F.encode(F.concat("header", F.lit(HTTP_HEADER)), "UTF-8"), block, F.lit(b"\r\n\r\n")))
