@@ -53,18 +53,6 @@ def imbalance_comparison(matrix: DataFrame) -> DataFrame:
     return every.join(found, "approach", "left").fillna(0, ["clients", "defaults"]).withColumnRenamed("auc", "roc_auc")
 
 
-def _poisson_weights(keys: np.ndarray, resamples: int, seed: int) -> np.ndarray:
-    """A (rows, resamples) matrix of Poisson(1) counts that depend on the key and the resample alone."""
-    with np.errstate(over="ignore"):
-        h = keys.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03) + np.uint64(seed)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
-        h ^= h >> np.uint64(31)
-    # Chances of at most 0, 1, 2, ... draws.
-    steps = np.exp(-1.0) * np.cumsum(1 / np.cumprod([1.0, *range(1, 12)]))
-    return np.searchsorted(steps, (h >> np.uint64(11)) * 2.0**-53, side="right").astype(np.float64)
-
-
 def feature_gap_intervals(matrix: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, resamples: int = 2000, seed: int = 11) -> DataFrame:
     """(feature_name, mean_default, mean_other, gap, ci_low, ci_high) with 95% bootstrap intervals.
 
@@ -78,9 +66,21 @@ def feature_gap_intervals(matrix: DataFrame, features: Sequence[str] = FEATURE_C
     means = {row.TARGET: row for row in exact}
     centre = np.array([next((m[f] for m in means.values() if m[f] is not None), 0.0) for f in features])
 
+    # Chances of at most 0, 1, 2, ... draws.
+    steps = np.exp(-1.0) * np.cumsum(1 / np.cumprod([1.0, *range(1, 12)]))
+
+    def poisson_weights(keys: np.ndarray) -> np.ndarray:
+        """A (rows, resamples) matrix of Poisson(1) counts that depend on the key and the resample alone."""
+        with np.errstate(over="ignore"):
+            h = keys.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03) + np.uint64(seed)
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
+            h ^= h >> np.uint64(31)
+        return np.searchsorted(steps, (h >> np.uint64(11)) * 2.0**-53, side="right").astype(np.float64)
+
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (b.iloc[k : k + 2000] for b in batches for k in range(0, len(b), 2000)):
-            weights = _poisson_weights(batch.key.to_numpy(), resamples, seed)
+            weights = poisson_weights(batch.key.to_numpy())
             raw = batch[list(features)].to_numpy(np.float64)
             has = ~np.isnan(raw)
             for label in (0, 1):
