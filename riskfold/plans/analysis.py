@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfold.operators import approx, as_of, matrix, portfolio, separation, survival
+from riskfold.operators import approx, as_of, matrix, outcomes, portfolio, separation, survival
 from riskfold.operators.bureau import (
     bureau_balance_features,
     bureau_client_features_from_parts,
@@ -145,6 +145,13 @@ def installment_settlement_job(spark: SparkSession, source_dir: str) -> DataFram
     return installment_settlement(read_table(spark, source_dir, "installments_payments"))
 
 
+def contract_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each approved earlier loan turned out."""
+    previous = read_table(spark, source_dir, "previous_application", ["SK_ID_PREV", "NAME_CONTRACT_STATUS"])
+    pos = read_table(spark, source_dir, "pos_cash_balance", ["SK_ID_PREV", "MONTHS_BALANCE", "NAME_CONTRACT_STATUS"])
+    return outcomes.contract_outcomes(previous, read_table(spark, source_dir, "installments_payments"), pos)
+
+
 def arrears_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Moves of outside loans between monthly status codes, with their shares."""
     return portfolio.arrears_transitions(_inputs(spark, source_dir, "bureau_balance_features"))

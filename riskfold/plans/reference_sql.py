@@ -55,6 +55,11 @@ def as_of_sql(name: str, source_table: str) -> str:
     return compose(f"{name}_as_of", features=body)
 
 
+def contract_outcomes_sql() -> str:
+    """Outcomes of approved earlier loans, over the settlement of their repayments."""
+    return sql_text("contract_outcomes").replace("({settlement})", f"({sql_text('installment_settlement')})")
+
+
 def feature_matrix_sql() -> str:
     return compose(
         "feature_matrix",

@@ -11,6 +11,7 @@ from riskfold.plans.reference_sql import (
     at_cutoff_sql,
     bureau_client_features_sql,
     bureau_loan_frame_sql,
+    contract_outcomes_sql,
     sql_text,
 )
 from tests.helpers import assert_rows_close, duckdb_rows, spark_rows
@@ -109,6 +110,7 @@ CASES = {
         lambda: sql_text("time_to_first_arrears"),
         ["age_months"],
     ),
+    "contract_outcomes": (analysis.contract_outcomes, contract_outcomes_sql, ["SK_ID_PREV"]),
     "installment_settlement": (
         analysis.installment_settlement_job,
         lambda: sql_text("installment_settlement"),
