@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.operators import calibration, imbalance, separation
+from riskfold.operators import calibration, imbalance, outcomes, separation
 from riskfold.operators import matrix as matrix_ops
 from riskfold.operators.bureau import (
     bureau_balance_features,
@@ -31,6 +31,7 @@ from riskfold.operators.installments import installments_features
 from riskfold.operators.pos_cash import pos_cash_features
 from riskfold.operators.previous_application import previous_application_features
 from riskfold.operators.scoring import default_risk_scores as fit_and_score
+from riskfold.operators.scoring import is_holdout
 from riskfold.sources.sinks import output_dir, write_and_read, write_table
 from riskfold.streaming.applications import store_model
 from riskfold.sources.tables import REQUIRED_COLUMNS, read_raw, read_table, require_builder_columns, require_columns
@@ -211,3 +212,10 @@ def store_scoring_model(spark: SparkSession, source_dir: str, out_dir: str) -> N
     clients = reduce(DataFrame.union, (t.select("SK_ID_CURR") for t in tables.values())).distinct()
     everyone = matrix_ops.feature_matrix(clients.withColumn("TARGET", F.lit(None).cast("int")), tables)
     store_model(matrix_ops.feature_matrix(app, tables), everyone, out_dir)
+
+
+def approval_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each approval rate would have meant for the held-out applications."""
+    scores = default_risk_scores(spark, source_dir, output_dir(spark, source_dir, "approval_cutoffs"))
+    app = read_table(spark, source_dir, "application", ["SK_ID_CURR", "TARGET", "AMT_CREDIT"])
+    return outcomes.approval_cutoffs(scores.where(is_holdout()).join(app, "SK_ID_CURR"))
