@@ -158,6 +158,11 @@ def bureau_features_from_partials(partials: DataFrame) -> DataFrame:
         F.max("active_overdue_max").alias("overdue_max"),
         F.sum(F.when(has_loan, F.col("is_recent"))).alias("n_recent"),
     )
+    return bureau_finalize(g)
+
+
+def bureau_finalize(g: DataFrame) -> DataFrame:
+    """Turn per-client aggregates into the 13 features."""
     return g.select(
         "SK_ID_CURR",
         F.col("n_loans").alias("BUREAU_TOTAL_LOAN_COUNT"),

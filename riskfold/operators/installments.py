@@ -53,7 +53,7 @@ def underpaid(paid: str | Column = "AMT_PAYMENT", due: str | Column = "AMT_INSTA
     return nan_to_null(paid) + F.lit(EPS) < nan_to_null(due)
 
 
-def _clean(installments: DataFrame) -> DataFrame:
+def installment_rows(installments: DataFrame) -> DataFrame:
     require_builder_columns(installments, "installments_features")
     return typed(installments, "installments_payments", _COLUMNS)
 
@@ -61,7 +61,7 @@ def _clean(installments: DataFrame) -> DataFrame:
 def installments_row_signals(installments: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     """Each payment row with its delay, payment ratio and the 0/1 flags the
     client features count; every row kept, including rows without a client."""
-    p = _clean(installments)
+    p = installment_rows(installments)
     dpd = days_past_due()
     return p.select(
         "SK_ID_PREV",
@@ -108,7 +108,7 @@ def installments_features(installments: DataFrame, recent_days: int = RECENT_DAY
     mergeable, so it runs in the same single hash aggregate).  Undefined
     values give 0; no output is null.
     """
-    p = _clean(installments).where(F.col("SK_ID_CURR").isNotNull())
+    p = installment_rows(installments).where(F.col("SK_ID_CURR").isNotNull())
     return p.groupBy("SK_ID_CURR").agg(*installments_aggregates(p, recent_days))
 
 

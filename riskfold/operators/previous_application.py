@@ -34,6 +34,10 @@ APPROVED = "Approved"
 REFUSED = "Refused"
 # A decision after this day offset counts as made in the last year.
 RECENT_DAYS = -365
+# Per-application partials that add up to the client's.
+SUMMED = ["rows", "ap", "rf", "last_1y", "ratio_sum"] + [
+    f"{n}_{k}" for n in ("credit", "app", "annuity", "cnt", "diff") for k in ("sum", "n")
+]
 
 _COLUMNS = [
     "SK_ID_CURR",
@@ -116,17 +120,19 @@ def previous_application_partials(previous_application: DataFrame, recent_days:
 
 def previous_application_from_partials(partials: DataFrame) -> DataFrame:
     """Merge per-application partials into the 18 client features."""
-    sums = ["rows", "ap", "rf", "last_1y", "ratio_sum"] + [
-        f"{n}_{k}" for n in ("credit", "app", "annuity", "cnt", "diff") for k in ("sum", "n")
-    ]
     g = partials.groupBy("SK_ID_CURR").agg(
         F.count("SK_ID_PREV").alias("n"),
         F.max("dd_max").alias("dd_max"),
         F.min("dd_min").alias("dd_min"),
         F.max("credit_max").alias("credit_max"),
         F.max("cnt_max").alias("cnt_max"),
-        *[F.sum(c).alias(c) for c in sums],
+        *[F.sum(c).alias(c) for c in SUMMED],
     )
+    return previous_application_finalize(g)
+
+
+def previous_application_finalize(g: DataFrame) -> DataFrame:
+    """Turn per-client aggregates into the 18 features."""
 
     def mean(name: str) -> Column:
         return F.coalesce(F.try_divide(F.col(f"{name}_sum"), F.col(f"{name}_n")), F.lit(0.0))

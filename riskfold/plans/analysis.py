@@ -3,9 +3,13 @@ approximate statistics over a folder of source tables."""
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskfold.operators import approx, as_of, matrix, outcomes, portfolio, separation, survival
+from riskfold.operators import approx, as_of, decision_days, matrix, outcomes, portfolio, scoring, separation, survival
 from riskfold.operators.bureau import (
     bureau_balance_features,
     bureau_client_features_from_parts,
@@ -23,9 +27,11 @@ from riskfold.operators.previous_application import (
     previous_application_row_signals,
 )
 from riskfold.plans.build import written_feature_matrix
-from riskfold.sources.sinks import output_dir, write_and_read
+from riskfold.sources.sinks import output_dir, write_and_read, write_table
 from riskfold.sources.tables import REQUIRED_COLUMNS, read_table
 
+log = logging.getLogger(__name__)
+
 # Default cutoffs of the point-in-time jobs: one year back.
 CUTOFF_DAY = -365
 CUTOFF_MONTH = -12
@@ -120,6 +126,35 @@ def feature_matrix_as_of(
     return matrix.feature_matrix(read_table(spark, source_dir, "application", ["SK_ID_CURR", "TARGET"]), tables)
 
 
+def histories(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The history tables behind the client features, by name, with the columns these need."""
+    tables = {table: read_table(spark, source_dir, table, list(cols)) for table, cols in REQUIRED_COLUMNS.values()}
+    return tables | {"bureau_snapshots": read_table(spark, source_dir, "bureau_snapshots")}
+
+
+def decision_day_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The client features of every earlier application as known the day before its decision."""
+    return decision_days.decision_day_matrix(histories(spark, source_dir))
+
+
+def earlier_loan_backtest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Risk of payments over 30 days late for every repaid earlier loan, from what was known before its decision.
+
+    The classifier is fitted without the hold-out clients; the area under their ROC curve
+    is logged and written to ``metrics``.
+    """
+    base = out_dir or output_dir(spark, source_dir, "earlier_loan_backtest")
+    repaid = contract_outcomes(spark, source_dir).where("repayments > 0")
+    labels = repaid.select("SK_ID_PREV", (F.col("late_30_repayments") > 0).cast("int").alias("TARGET"))
+    loans = write_and_read(decision_day_matrix(spark, source_dir).join(labels, "SK_ID_PREV"), os.path.join(base, "loans"))
+    keys = ["SK_ID_PREV", "SK_ID_CURR", "DAYS_DECISION", "late_30"]
+    result = scoring.default_risk_scores(loans.withColumn("late_30", F.col("TARGET")), keys)
+    log.info("hold-out ROC area of the earlier loans: %s", result.holdout_auc)
+    metrics = (result.holdout_auc, result.holdout_positives, result.holdout_negatives)
+    write_table(spark.createDataFrame([metrics], "holdout_auc double, late bigint, other bigint").coalesce(1), os.path.join(base, "metrics"))
+    return write_and_read(result.scores, os.path.join(base, "scores"))
+
+
 def feature_drift(
     spark: SparkSession, source_dir: str, cutoff_month: int = CUTOFF_MONTH, cutoff_day: int = CUTOFF_DAY
 ) -> DataFrame:
