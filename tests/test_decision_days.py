@@ -63,3 +63,9 @@ def test_backtest_scores_loans_with_repayments(spark, data_root):
     late, fine = [s for s, y in held if y], [s for s, y in held if not y]
     area = sum((a > b) + 0.5 * (a == b) for a in late for b in fine) / (len(late) * len(fine))
     assert area >= 0.6
+
+
+def test_matrix_is_planned_in_steps(spark, data_root):
+    matrix = analysis.decision_day_matrix(spark, os.path.join(data_root, "sf0.001"))
+    plan = matrix._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and plan.count("Aggregate") <= 1
