@@ -25,16 +25,16 @@ def required_columns_check(spark: SparkSession, tables: Mapping[str, DataFrame])
 
 
 def quarantine_null_keys(df: DataFrame, path: str, table_name: str, key: str = "SK_ID_CURR") -> DataFrame:
-    """Write ``df`` once, split by whether ``key`` is null, and count both parts.
+    """Write ``df`` split by whether ``key`` is null, and count both parts.
 
     Rows with a key land under ``<path>/quarantined=false`` and rows without
-    one, unchanged, under ``<path>/quarantined=true``; one scan writes both.
+    one, unchanged, under ``<path>/quarantined=true``.  Each part is written by
+    a scan of its own, because a write to both would sort every task's rows.
     The counts are read back from what was written.
     """
-    marked = df.withColumn("quarantined", F.col(key).isNull())
-    write_table(marked, path, ["quarantined"])
-    # The known schema also reads back an empty table, which has no files.
-    written = df.sparkSession.read.schema(marked.schema).parquet(path)
+    write_table(df.where(F.col(key).isNotNull()), f"{path}/quarantined=false")
+    write_table(df.where(F.col(key).isNull()), f"{path}/quarantined=true")
+    written = df.sparkSession.read.schema(df.withColumn("quarantined", F.lit(True)).schema).parquet(path)
     held = F.col("quarantined").cast("string") == F.lit("true")
     return written.agg(
         F.count(F.when(~held, 1)).alias("k"),
