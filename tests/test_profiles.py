@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riskfold.operators import quality
+from riskfold.sources.sinks import write_table
 from riskfold.plans import analysis, features, reports
 from riskfold.sources.tables import GROWING_TABLES, SOURCE_TABLES
 from tests.helpers import spark_rows
@@ -160,3 +162,16 @@ def test_approximations_within_bounds(spark, data_root, folder):
         hi = (vals <= r.value).sum()
         # some rank position of the returned value lies within 0.01 N of q N
         assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n, (r.table_name, r.column_name, r.q)
+
+
+def test_quarantine_needs_no_sorted_write(spark, scratch_dir, monkeypatch):
+    partitions = []
+
+    def write(df, path, partition_by=None):
+        partitions.append(partition_by)
+        return write_table(df, path, partition_by)
+
+    monkeypatch.setattr(quality, "write_table", write)
+    rows = spark.createDataFrame([(1, 5), (None, 6), (1, 5)], "SK_ID_CURR bigint, v int")
+    got = quality.quarantine_null_keys(rows, f"{scratch_dir}/split", "rows").collect()
+    assert [tuple(r) for r in got] == [("rows", 2, 1)] and partitions == [None, None]
