@@ -157,6 +157,23 @@ def test_long_lines_with_one_edit_are_found_with_and_without_blanks(spark):
     assert got == {2: list(range(40))}
 
 
+def test_lines_similar_to_neither_end_of_their_bucket_are_found(spark):
+    """Each family of lines is a chain: neighbours are similar, most other pairs are not."""
+    lines = []
+    for family in range(12):
+        words = _text(7000 + family, 24).split()
+        for k in range(8):
+            words[3 * k] = _text(8000 + 10 * family + k, 1)[::-1]
+            lines.append(" ".join(words))
+    runs = [{line[i : i + 5] for i in range(len(line) - 4)} for line in lines]
+    group = list(range(len(lines)))
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        if group[a] != group[b] and _jaccard(runs[a], runs[b]) >= 0.8:
+            group = [group[a] if x == group[b] else x for x in group]
+    got = sorted(r.doc_id for r in line_dedup.repeated_lines(_frame(spark, list(enumerate(lines)))).collect())
+    assert got == [i for i in range(len(lines)) if group.index(group[i]) < i]
+
+
 def test_quality_measures_and_shared_lines(spark):
     menu = "Home | News | #Contact"
     rows = [(k, f"{menu}\n{_text(k, 60)}") for k in range(30)]
