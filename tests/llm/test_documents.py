@@ -96,6 +96,20 @@ def test_passage_is_found_although_other_texts_hold_single_phrases_of_it(spark):
     assert got == {1: (1, False), 2: (1, True)}
 
 
+def test_near_copies_are_found_although_other_texts_hold_single_phrases_of_them(spark):
+    rows, phrases = [], []
+    for pair in range(8):
+        words = _text(f"near {pair}", 54).split()
+        phrases += [words[k : k + 5] for k in range(50)]
+        for side in (0, 1):
+            rows.append((2 * pair + side, f"{_text(f'{pair} {side}', 40)} {' '.join(words)} {_text(f'{side} {pair}', 40)}"))
+            words[27] = "changed"
+    for copy in range(40):
+        rows.append((100 + copy, " ".join(" ".join([*x, _text(f"{copy} {k}", 9)]) for k, x in enumerate(phrases))))
+    got = {r.doc_id: r.class_id for r in passages.repeated_passages(_frame(spark, rows)).collect()}
+    assert got == {k: k - k % 2 for k in range(16)}
+
+
 def _spans(a, b):
     grams = [tokens.ngrams(w, np.array([0, len(w)]), 5)[0] for w in map(tokens.word_hashes, (a, b))]
     return passages.matching_spans(*grams, 5, 50, 0.8)
