@@ -69,3 +69,11 @@ def test_matrix_is_planned_in_steps(spark, data_root):
     matrix = analysis.decision_day_matrix(spark, os.path.join(data_root, "sf0.001"))
     plan = matrix._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and plan.count("Aggregate") <= 1
+
+
+def test_written_features_are_joined_without_a_broadcast(spark, data_root, capsys):
+    source = os.path.join(data_root, "sf0.001")
+    cutoffs = spark.createDataFrame([(1, -400)], "SK_ID_CURR bigint, cutoff_day bigint")
+    features_at_cutoffs(analysis.histories(spark, source), cutoffs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
