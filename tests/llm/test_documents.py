@@ -188,6 +188,15 @@ def test_lines_similar_to_neither_end_of_their_bucket_are_found(spark):
     assert got == [i for i in range(len(lines)) if group.index(group[i]) < i]
 
 
+def test_long_lines_that_share_half_their_text_are_told_apart_without_comparing_them(spark):
+    half = _text("half", 50)
+    lines = [(1, f"{half} {_text('one', 50)}"), (2, f"{half} {_text('two', 50)}"), (3, f"{half} {_text('one', 49)}")]
+    texts = spark.createDataFrame(lines, "key long, line string")
+    buckets = spark.createDataFrame([(1, 3, 2), (1, 3, 3)], "low long, high long, key long")
+    groups = spark.createDataFrame([], "node long, component long")
+    assert [(r.a, r.b) for r in line_dedup._unlinked(buckets, groups, texts, 0.8, 5).collect()] == [(1, 3)]
+
+
 def test_quality_measures_and_shared_lines(spark):
     menu = "Home | News | #Contact"
     rows = [(k, f"{menu}\n{_text(k, 60)}") for k in range(30)]
